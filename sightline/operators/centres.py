@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sightline.functions.geometry import Centre, nearest_centre, squared_distance
+from sightline.functions.geometry import Centre, squared_distance, with_nearest
 
 # Most centres one model may have before assignment refuses to embed them.
 MAX_CENTRES = 10_000
@@ -89,12 +89,8 @@ def assign(
 
     Ties go to the smaller label. A narrow projection: no shuffle, no join.
     """
-    best = nearest_centre(F.col(x), F.col(y), centres)
-    return points.withColumn("_nearest", best).select(
-        *[c for c in points.columns],
-        F.col("_nearest.label").alias(label_col),
-        F.col("_nearest.d").alias(distance_col),
-    )
+    out = with_nearest(points, x, y, centres, label_col, distance_col)
+    return out.select(*points.columns, label_col, distance_col)
 
 
 def cluster_counts(
@@ -164,12 +160,9 @@ def model_costs(
     """
     spark = points.sparkSession
     models = list(models)
-    distances = points.select(
-        *(
-            nearest_centre(F.col(x), F.col(y), centres)["d"].alias(f"_d{i}")
-            for i, (_, centres) in enumerate(models)
-        )
-    )
+    distances = points.select(x, y)
+    for i, (_, centres) in enumerate(models):
+        distances = with_nearest(distances, x, y, centres, f"_l{i}", f"_d{i}")
     totals = distances.agg(
         F.count(F.lit(1)).alias("n"),
         *(F.sum(f"_d{i}").alias(f"_s{i}") for i in range(len(models))),

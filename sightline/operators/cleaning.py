@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sightline.functions import parse
 
@@ -119,3 +120,32 @@ def rejects_by_reason(tagged: DataFrame) -> DataFrame:
         .groupBy(F.col("reject_reason").alias("reason"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+# Target types accepted by :func:`coerce_column`.
+COERCIONS = ("datetime", "string", "numeric")
+
+
+def coerce_column(df: DataFrame, input_col: str, output_col: str, to_type: str) -> DataFrame:
+    """Convert one column to ``datetime``, ``string`` or ``numeric``; failures become NULL.
+
+    ``datetime`` reads the report form ``M/D/YYYY H:MM``, then ISO
+    ``YYYY-MM-DD HH:MM``, then a bare ``M/D/YYYY`` (midnight). ``string`` keeps
+    NULL as NULL (never the text ``nan``). ``numeric`` reads decimal text and
+    keeps numbers as they are (NaN stays NaN). The result replaces
+    ``input_col`` when ``output_col`` is the same name. Any other target type
+    is an error.
+    """
+    source = F.col(input_col)
+    if to_type == "datetime":
+        value = parse.point_time(source.cast("string"))
+    elif to_type == "string":
+        value = source.cast("string")
+    elif to_type == "numeric":
+        if isinstance(df.schema[input_col].dataType, (T.DoubleType, T.FloatType)):
+            value = source.cast("double")
+        else:
+            value = parse.decimal(source.cast("string"))
+    else:
+        raise ValueError(f"unknown target type {to_type!r}; use one of {', '.join(COERCIONS)}")
+    return df.withColumn(output_col, value)

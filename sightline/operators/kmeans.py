@@ -1,17 +1,26 @@
-"""k-means on report locations with MLlib, canonical labels and the elbow rule.
-
-MLlib's ``KMeans`` does the distributed work (k-means|| seeding and Lloyd
-iterations run as Spark jobs; only the k centres return to the driver). On top
-of it this module adds what the analysis needs:
-
-* restarts over several seeds, keeping the lowest cost;
-* canonical labels: clusters are numbered by centre x (longitude) then y, so
-  the same fit always gets the same numbering, also after a save and load;
-* the exact SSE of the final centres, from one aggregation pass;
-* the elbow search over a rising list of k with the relative-gain stop rule.
-
-Inputs are materialised once and kept persisted for all fits, so repeated
-fits never re-read or re-parse the raw tables.
+"""k-means on planar points: seeded restarts, distributed Lloyd refinement, elbow rule.
+
+How a fit runs:
+
+1. **Seeding on a bounded sample.** A uniform sample of at most
+   ``sample_size`` points is drawn with Spark and replicated once per restart.
+   ``applyInPandas`` runs greedy k-means++ seeding plus Lloyd iterations on
+   each replica, one restart per task, for every requested k, and returns one
+   small row of centres per (k, restart); the lowest sample cost wins for each
+   k. The sample size bounds the memory of every task, whatever the size of
+   the data.
+2. **Refinement on all points.** Lloyd iterations run as Spark aggregations:
+   each pass assigns every point to its nearest centre with a generated
+   expression (the k centres are literals, so there is no join) and
+   aggregates count and coordinate sums per label with map-side partial
+   aggregation; only k rows reach the driver. Passes stop when no centre moves
+   more than ``tol`` or after ``max_iter`` passes.
+3. **Canonical labels.** Clusters are numbered by centre x then y, so a fit
+   always gets the same numbering, also after a save and load.
+
+Greedy k-means++ restarts find markedly lower costs on this kind of data than
+a single k-means|| start, which is why seeding is done this way rather than
+with MLlib's estimator.
 """
 
 from __future__ import annotations
@@ -20,27 +29,29 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.functions.geometry import Centre, nearest_centre
+from sightline.functions.geometry import Centre, with_nearest
 
-FEATURES = "features"
+DEFAULT_SAMPLE = 100_000
+DEFAULT_RESTARTS = 8
 
 
 @dataclass
 class KMeansFit:
-    """A fitted k-means model with canonical labels and its exact cost."""
+    """A k-means fit with canonical labels, its exact cost and cluster sizes."""
 
     k: int
     centres: list[Centre]
     sse: float
     n: int
-    model: KMeansModel
     sizes: dict[int, int] = field(default_factory=dict)
+    label_sse: dict[int, float] = field(default_factory=dict)
+    iterations: int = 0
 
     @property
     def mse(self) -> float | None:
@@ -52,65 +63,254 @@ class KMeansFit:
 
 
 def prepare_points(points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
-    """Assemble ``[x, y]`` into a ``features`` vector and persist it for repeated fits.
+    """Keep the two coordinate columns (as ``x``, ``y``) and persist them for repeated passes.
 
-    The caller should pass a materialised table (see ``session.materialise``);
-    the persisted vectors can then always be rebuilt from it cheaply if an
-    executor is lost.
+    Pass a materialised table (see ``session.materialise``) so a lost cached
+    block is rebuilt from written files, not from the raw input.
     """
-    assembler = VectorAssembler(inputCols=[x, y], outputCol=FEATURES)
-    return assembler.transform(points).select(x, y, FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    return points.select(F.col(x).alias("x"), F.col(y).alias("y")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+
+
+# --- seeding ------------------------------------------------------------------
+
+def _seed_group(chunks: Sequence[Sequence[int]], local_iters: int, base_seed: int):
+    """The per-(restart, chunk of k) seeding function for ``applyInPandas``: one row per k.
+
+    Everything it calls is defined inside it, so the function ships to Python
+    workers by value and needs nothing installed there but NumPy and pandas.
+    """
+
+    def greedy_plus_plus(X: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+        # Greedy k-means++: each step keeps the best of 2 + log k sampled candidates.
+        n = len(X)
+        first = X[rng.integers(n)]
+        closest = ((X - first) ** 2).sum(axis=1)
+        centres = [first]
+        trials = 2 + int(math.log(k))
+        for _ in range(1, k):
+            total = closest.sum()
+            if total <= 0:
+                break  # fewer distinct points than k
+            picks = rng.choice(n, size=trials, p=closest / total)
+            best_cost, best_idx, best_closest = math.inf, -1, closest
+            for idx in picks:
+                cand = np.minimum(closest, ((X - X[idx]) ** 2).sum(axis=1))
+                cost = cand.sum()
+                if cost < best_cost:
+                    best_cost, best_idx, best_closest = cost, idx, cand
+            centres.append(X[best_idx])
+            closest = best_closest
+        return np.array(centres)
+
+    def nearest(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Plain broadcasting per dimension: no BLAS threads competing between workers.
+        dx = X[:, 0:1] - C[None, :, 0]
+        dy = X[:, 1:2] - C[None, :, 1]
+        d = dx * dx + dy * dy
+        labels = d.argmin(axis=1)
+        return labels, d[np.arange(len(X)), labels]
+
+    def lloyd(X: np.ndarray, C: np.ndarray, iters: int) -> tuple[np.ndarray, float]:
+        previous = None
+        for _ in range(iters):
+            labels, _ = nearest(X, C)
+            if previous is not None and np.array_equal(labels, previous):
+                break
+            previous = labels
+            k = len(C)
+            counts = np.bincount(labels, minlength=k)
+            nonempty = counts > 0
+            moved = C.copy()
+            for axis in (0, 1):
+                sums = np.bincount(labels, weights=X[:, axis], minlength=k)
+                moved[nonempty, axis] = sums[nonempty] / counts[nonempty]
+            C = moved
+        _, d = nearest(X, C)
+        return C, float(d.sum())
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        restart = int(pdf["restart"].iloc[0])
+        chunk = int(pdf["chunk"].iloc[0])
+        X = pdf[["x", "y"]].to_numpy(dtype=float)
+        out = []
+        for k in chunks[chunk]:
+            rng = np.random.default_rng([base_seed, k, restart])
+            C, cost = lloyd(X, greedy_plus_plus(X, min(k, len(X)), rng), local_iters)
+            out.append((k, restart, cost, C[:, 0].tolist(), C[:, 1].tolist()))
+        return pd.DataFrame(out, columns=["k", "restart", "cost", "cx", "cy"])
+
+    return run
+
+
+def seed_centres(
+    points: DataFrame,
+    ks: Sequence[int],
+    restarts: int = DEFAULT_RESTARTS,
+    sample_size: int = DEFAULT_SAMPLE,
+    seed: int = 42,
+    local_iters: int = 100,
+) -> dict[int, np.ndarray]:
+    """Best seeded centres for every k in ``ks``, from one parallel job.
+
+    ``points`` has columns ``x, y`` (see :func:`prepare_points`). Returns, per
+    k, an array of at most k centres (fewer when the sample has fewer distinct
+    points).
+    """
+    ks = sorted(set(int(k) for k in ks))
+    n = points.count()
+    if n == 0 or not ks:
+        return {k: np.zeros((0, 2)) for k in ks}
+    fraction = min(1.0, sample_size / n)
+    sample = points if fraction >= 1.0 else points.sample(fraction=fraction, seed=seed)
+    # Spread the (restart, k) work over the cluster: each group holds one copy of
+    # the sample and seeds one restart for a chunk of the k values.
+    slots = max(1, points.sparkSession.sparkContext.defaultParallelism)
+    n_chunks = max(1, min(len(ks), -(-slots // restarts)))
+    chunks = [ks[i::n_chunks] for i in range(n_chunks)]
+    groups = F.array(
+        *(F.struct(F.lit(r).alias("restart"), F.lit(c).alias("chunk"))
+          for r in range(restarts) for c in range(n_chunks))
+    )
+    replicas = sample.select("x", "y", F.explode(groups).alias("g")).select(
+        "g.restart", "g.chunk", "x", "y"
+    )
+    seeded = (
+        replicas.repartition(restarts * n_chunks, "restart", "chunk")
+        .groupBy("restart", "chunk")
+        .applyInPandas(
+            _seed_group(chunks, local_iters, seed),
+            "k int, restart int, cost double, cx array<double>, cy array<double>",
+        )
+    )
+    best: dict[int, tuple[float, np.ndarray]] = {}
+    for row in seeded.collect():  # one row per (k, restart): k centres each
+        centres = np.column_stack([row.cx, row.cy]) if row.cx else np.zeros((0, 2))
+        if row.k not in best or row.cost < best[row.k][0]:
+            best[row.k] = (row.cost, centres)
+    return {k: best[k][1] for k in ks}
 
 
-def canonical_centres(model: KMeansModel) -> list[Centre]:
-    """The model's centres numbered by x then y, ascending."""
-    coords = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
-    return [(i, cx, cy) for i, (cx, cy) in enumerate(coords)]
+# --- refinement ---------------------------------------------------------------
 
+def _label_stats(vectors: DataFrame, centre_sets: dict[int, Sequence[Centre]]):
+    """Per (k, label): count, coordinate sums and SSE, for several centre sets in one job.
 
-def measure(vectors: DataFrame, centres: Sequence[Centre], x: str, y: str) -> tuple[float, int, dict[int, int]]:
-    """Exact SSE, point count and per-label sizes of ``centres`` on the points, in one pass."""
-    best = nearest_centre(F.col(x), F.col(y), centres)
+    Each centre set gets its own small projection (compiled on its own); the
+    projections are unioned and aggregated together with map-side partial
+    aggregation, so a job returns only sum-of-k rows.
+    """
+    parts = [
+        with_nearest(vectors.select("x", "y"), "x", "y", c, "label", "d").select(
+            F.lit(k).alias("k"), "x", "y", "label", "d"
+        )
+        for k, c in centre_sets.items()
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
     rows = (
-        vectors.select(best.alias("b"))
-        .groupBy(F.col("b.label").alias("label"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("b.d").alias("sse"))
+        union.groupBy("k", "label")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("x").alias("sx"),
+            F.sum("y").alias("sy"),
+            F.sum("d").alias("sse"),
+        )
         .collect()
     )
-    sizes = {int(r.label): int(r.n) for r in rows}
-    return float(sum(r.sse for r in rows)), sum(sizes.values()), sizes
+    stats: dict[int, list] = {k: [] for k in centre_sets}
+    for r in rows:
+        stats[int(r.k)].append(r)
+    return stats
 
 
-def fit(
-    vectors: DataFrame,
-    k: int,
-    max_iter: int = 40,
-    seeds: Sequence[int] = (42, 43, 44),
-    x: str = "longitude",
-    y: str = "latitude",
-    tol: float = 1e-4,
-) -> KMeansFit:
-    """Fit k-means for one k, keeping the lowest-cost of one run per seed.
-
-    ``vectors`` comes from :func:`prepare_points`. Fewer than k centres come
-    back when there are fewer than k distinct points.
-    """
-    best: KMeansModel | None = None
-    best_cost = math.inf
-    for seed in seeds:
-        model = KMeans(
-            k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol=FEATURES,
-            predictionCol="_prediction",
-        ).fit(vectors)
-        cost = model.summary.trainingCost
-        if cost < best_cost:
-            best, best_cost = model, cost
-    assert best is not None
-    centres = canonical_centres(best)
-    sse, n, sizes = measure(vectors, centres, x, y)
-    return KMeansFit(k=k, centres=centres, sse=sse, n=n, model=best, sizes=sizes)
+def canonical(coords: Iterable[Sequence[float]]) -> list[Centre]:
+    """Centres numbered by x then y, ascending (coinciding centres are kept once)."""
+    ordered = sorted({(float(c[0]), float(c[1])) for c in coords})
+    return [(i, cx, cy) for i, (cx, cy) in enumerate(ordered)]
+
+
+# Most centres compared in one job (each k still compiles as its own projection).
+CENTRES_PER_PASS = 1000
 
 
+def _batches(ks: Sequence[int], centres: dict[int, list[Centre]]) -> list[list[int]]:
+    batches: list[list[int]] = [[]]
+    size = 0
+    for k in ks:
+        if batches[-1] and size + len(centres[k]) > CENTRES_PER_PASS:
+            batches.append([])
+            size = 0
+        batches[-1].append(k)
+        size += len(centres[k])
+    return batches
+
+
+def refine_many(vectors: DataFrame, starts: dict[int, np.ndarray], max_iter: int = 40,
+                tol: float = 1e-4) -> dict[int, KMeansFit]:
+    """Lloyd passes over all points for several k at once, from the given start centres.
+
+    Each pass is one Spark aggregation for every k that is still moving; a k
+    stops when no centre moves more than ``tol`` or after ``max_iter`` moves.
+    Returns each k's fit with the exact cost of its final centres.
+    """
+    centres = {k: canonical(c) for k, c in starts.items()}
+    moves = {k: 0 for k in starts}
+    done: dict[int, KMeansFit] = {}
+    active = [k for k in starts if centres[k]]
+    for k in starts:
+        if not centres[k]:
+            done[k] = KMeansFit(k=k, centres=[], sse=0.0, n=0)
+    while active:
+        stats: dict[int, list] = {}
+        for batch in _batches(active, centres):
+            stats.update(_label_stats(vectors, {k: centres[k] for k in batch}))
+        still = []
+        for k in active:
+            rows = stats[k]
+            sizes = {int(r.label): int(r.n) for r in rows}
+            sse = {int(r.label): float(r.sse) for r in rows}
+            means = {int(r.label): (r.sx / r.n, r.sy / r.n) for r in rows}
+            moved = [(lab, *means.get(lab, (cx, cy))) for lab, cx, cy in centres[k]]
+            shift = max(math.hypot(a[1] - b[1], a[2] - b[2]) for a, b in zip(moved, centres[k]))
+            if shift <= tol or moves[k] >= max_iter:
+                done[k] = KMeansFit(
+                    k=k, centres=centres[k], sse=sum(sse.values()), n=sum(sizes.values()),
+                    sizes=sizes, label_sse=sse, iterations=moves[k],
+                )
+            else:
+                centres[k] = canonical([(c[1], c[2]) for c in moved])
+                moves[k] += 1
+                still.append(k)
+        active = still
+    return {k: done[k] for k in starts}
+
+
+def refine(vectors: DataFrame, k: int, start: np.ndarray, max_iter: int = 40,
+           tol: float = 1e-4) -> KMeansFit:
+    """Lloyd passes over all points for one k from ``start`` centres (exact final cost)."""
+    return refine_many(vectors, {k: start}, max_iter, tol)[k]
+
+
+def fit(vectors: DataFrame, k: int, max_iter: int = 40, restarts: int = DEFAULT_RESTARTS,
+        sample_size: int = DEFAULT_SAMPLE, seed: int = 42, tol: float = 1e-4) -> KMeansFit:
+    """Fit k-means for one k on persisted ``x, y`` points (see :func:`prepare_points`)."""
+    start = seed_centres(vectors, [k], restarts, sample_size, seed)[k]
+    return refine(vectors, k, start, max_iter, tol)
+
+
+def fit_many(vectors: DataFrame, ks: Sequence[int], max_iter: int = 40,
+             restarts: int = DEFAULT_RESTARTS, sample_size: int = DEFAULT_SAMPLE,
+             seed: int = 42, tol: float = 1e-4) -> dict[int, KMeansFit]:
+    """Fit every k in ``ks``: seeded together in one job, refined together pass by pass."""
+    starts = seed_centres(vectors, ks, restarts, sample_size, seed)
+    return refine_many(vectors, starts, max_iter, tol)
+
+
+# --- elbow search -------------------------------------------------------------
+
 @dataclass
 class ElbowResult:
     """The cost curve of an elbow search and the fit it chose, if any."""
@@ -146,29 +346,35 @@ def stop_rule(costs: Iterable[tuple[int, float]], threshold: float = 0.01):
 
 def elbow_search(
     vectors: DataFrame,
-    ks: Iterable[int],
+    ks: Sequence[int],
     metric: str = "sse",
     threshold: float = 0.01,
     max_iter: int = 40,
-    seeds: Sequence[int] = (42, 43, 44),
-    x: str = "longitude",
-    y: str = "latitude",
+    restarts: int = DEFAULT_RESTARTS,
+    sample_size: int = DEFAULT_SAMPLE,
+    seed: int = 42,
+    window: int = 2,
 ) -> ElbowResult:
-    """Fit k in the order given and stop at the first k whose gain is under ``threshold``.
+    """Refine k in the order given and stop at the first k whose gain is under ``threshold``.
 
-    ``metric`` is ``"sse"`` (sum of squared distances) or ``"rms"`` (root mean
-    squared distance). Larger k are not fitted once one stops. When nothing
-    stops, no k is chosen.
+    ``metric`` is ``"sse"`` or ``"rms"``. Seeds for ``window`` consecutive k
+    come from one parallel job; full-data refinement stops with the stopping
+    k, so larger k are not fitted. When nothing stops, no k is chosen.
     """
     if metric not in ("sse", "rms"):
         raise ValueError(f"unknown metric {metric!r}; use 'sse' or 'rms'")
+    ks = [int(k) for k in ks]
     fits: dict[int, KMeansFit] = {}
 
     def costs():
-        for k in ks:
-            f = fit(vectors, k, max_iter=max_iter, seeds=seeds, x=x, y=y)
-            fits[k] = f
-            yield k, (f.sse if metric == "sse" else (f.rms or 0.0))
+        # Seed a few k at a time in one parallel job; refine them in order.
+        for lo in range(0, len(ks), window):
+            part = ks[lo:lo + window]
+            starts = seed_centres(vectors, part, restarts, sample_size, seed)
+            for k in part:
+                f = refine(vectors, k, starts[k], max_iter)
+                fits[k] = f
+                yield k, (f.sse if metric == "sse" else (f.rms or 0.0))
 
     rows = []
     chosen = None
@@ -180,14 +386,13 @@ def elbow_search(
 
 
 def label_points(points: DataFrame, fitted: KMeansFit, x: str = "longitude", y: str = "latitude",
-                 label_col: str = "label") -> DataFrame:
-    """Label rows with the nearest canonical centre and attach that centre's coordinates."""
-    best = nearest_centre(F.col(x), F.col(y), fitted.centres)
-    labelled = points.withColumn(label_col, best["label"])
-    cx = F.element_at(
-        F.array(*(F.lit(c[1]) for c in fitted.centres)), F.col(label_col) + 1
-    )
-    cy = F.element_at(
-        F.array(*(F.lit(c[2]) for c in fitted.centres)), F.col(label_col) + 1
+                 label_col: str = "label", with_centre: bool = True) -> DataFrame:
+    """Label rows with the nearest canonical centre (ties to the smaller label)."""
+    labelled = with_nearest(points, x, y, fitted.centres, label_col, "_sq_distance").drop(
+        "_sq_distance"
     )
+    if not with_centre:
+        return labelled
+    cx = F.element_at(F.array(*(F.lit(c[1]) for c in fitted.centres)), F.col(label_col) + 1)
+    cy = F.element_at(F.array(*(F.lit(c[2]) for c in fitted.centres)), F.col(label_col) + 1)
     return labelled.withColumn("centre_longitude", cx).withColumn("centre_latitude", cy)

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sightline.functions import parse
 from sightline.operators import cleaning, ordering, versions
 from sightline.plans._sql import CLEAN_CTE, GAPS_CTE, TAGGED_FEED_CTE
 from sightline.session import fresh_path
@@ -120,6 +121,18 @@ def feed_file_summary(spark: SparkSession, folder: str, late_days: int = 365) ->
     )
 
 
+def strict_parse_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse every feed duration as a number, failing the whole job on the first bad one.
+
+    NULL stays NULL and ``NaN`` is accepted; anything else that is not decimal
+    text (empty, ``2x``, ``~5``, ``1,5``) stops the job with an error naming
+    the value. The check runs inside the projection, so no partial result is
+    ever returned.
+    """
+    feed = tables.read_table(spark, folder, "report_feed")
+    return feed.select("report_id", parse.strict_decimal("duration").alias("duration"))
+
+
 # --- global time order --------------------------------------------------------
 
 REPORT_GAPS_SQL = f"""
