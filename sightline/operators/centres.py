@@ -103,22 +103,21 @@ def cluster_counts(
 
     Centres with no rows get ``n = 0`` and ``sse = 0``. The aggregation is
     partial per task (k rows each) before its shuffle, so a hot cluster costs
-    nothing extra; the k-row centre table is then joined to the k-row result.
+    nothing extra; its k result rows are then matched with the k centres.
     """
     spark = assigned.sparkSession
-    sizes = assigned.groupBy(F.col(label_col).alias("label")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(distance_col).alias("sse")
-    )
-    return (
-        centre_table(spark, centres)
-        .join(F.broadcast(sizes), "label", "left")
-        .select(
-            "label",
-            "centre_longitude",
-            "centre_latitude",
-            F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-            F.coalesce("sse", F.lit(0.0)).alias("sse"),
-        )
+    sizes = {
+        r.label: (r.n, r.sse)
+        for r in assigned.groupBy(F.col(label_col).alias("label"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(distance_col).alias("sse"))
+        .collect()
+    }
+    rows = [
+        (lab, cx, cy, int(sizes.get(lab, (0, 0.0))[0]), float(sizes.get(lab, (0, 0.0))[1] or 0.0))
+        for lab, cx, cy in centres
+    ]
+    return spark.createDataFrame(
+        rows, "label int, centre_longitude double, centre_latitude double, n bigint, sse double"
     )
 
 

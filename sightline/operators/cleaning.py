@@ -73,10 +73,24 @@ def tag_reports(feed: DataFrame) -> DataFrame:
     )
 
 
+def keep_condition() -> Column:
+    """True exactly when ``reject_reason`` is NULL, written so each parsed value
+    appears once (a NULL number fails its comparison with zero), which keeps
+    the pushed-down filter small enough for generated code."""
+    return (
+        F.col("ts").isNotNull()
+        & ~parse.is_blank("state")
+        & ~parse.is_blank("shape")
+        & (F.col("duration_value") != 0)
+        & (F.col("latitude_value") != 0)
+        & F.col("longitude_value").isNotNull()
+    )
+
+
 def kept_rows(tagged: DataFrame, *extra: str) -> DataFrame:
     """Cleaned reports from a tagged feed: ``report_id``, ``extra`` columns, then
     ``ts, state, shape, duration, latitude, longitude`` with typed values."""
-    return tagged.filter(F.col("reject_reason").isNull()).select(
+    return tagged.filter(keep_condition()).select(
         "report_id",
         *extra,
         "ts",
