@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from sightline.session import materialise
 
@@ -101,7 +102,7 @@ def settle(roles: list[str], before: int = 0, after: int | None = None) -> list[
     return _cheapest([_MATRICES[r] for r in roles], before, after)
 
 
-@F.pandas_udf("array<long>")
+@F.pandas_udf(ArrayType(LongType()))
 def _block_costs(blocks: pd.Series) -> pd.Series:
     """Least cost between every pair of end states, for each block of roles."""
     def costs(roles: list[str]) -> np.ndarray:
@@ -109,7 +110,7 @@ def _block_costs(blocks: pd.Series) -> pd.Series:
     return blocks.map(costs)
 
 
-@F.pandas_udf("array<array<int>>")
+@F.pandas_udf(ArrayType(ArrayType(IntegerType())))
 def _block_ends(conversations: pd.Series) -> pd.Series:
     """States in which each block of a conversation begins and ends, on the cheapest way through all."""
     def ends(blocks: list[np.ndarray]) -> list[list[int]]:
@@ -118,7 +119,7 @@ def _block_ends(conversations: pd.Series) -> pd.Series:
     return conversations.map(ends)
 
 
-@F.pandas_udf("array<int>")
+@F.pandas_udf(ArrayType(IntegerType()))
 def _settled(blocks: pd.Series, ends: pd.Series) -> pd.Series:
     """Number of the step that each turn of a block takes."""
     def steps(roles: list[str], first: int, last: int) -> list[int]:
