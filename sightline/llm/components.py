@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.session import materialise
 
 
+def spanning(x: np.ndarray, y: np.ndarray, n: int) -> np.ndarray:
+    """The least position that links reach from each of n positions."""
+    root = np.arange(n)
+    while True:
+        low = np.minimum(root[x], root[y])
+        before = root.copy()
+        np.minimum.at(root, root[x], low)
+        np.minimum.at(root, root[y], low)
+        root = root[root]
+        if (root == before).all():
+            return root
+
+
 def _follow(roots: DataFrame) -> DataFrame:
     """Shorten all paths from nodes (node, root) to their last root; each pass halves them."""
     while True:

@@ -8,6 +8,8 @@ text pieced together from known texts are theirs plus those across the joint.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,21 +26,24 @@ def _let(value: Column, body) -> Column:
 def _block_anchors(raw: Column, start: Column, end: Column) -> Column:
     """Anchors of the windows that start from byte ``start`` up to before ``end``."""
     last = K - S
-
-    def least_at(hashes: Column, i: Column, edge: int) -> Column:
-        # In this order the comparison mostly ends after a few steps.
-        test = F.lit(True)
-        for j in range(last + 1):
-            if j != edge:
-                test = test & ((hashes[i + edge] < hashes[i + j]) if j < edge else (hashes[i + edge] <= hashes[i + j]))
-        return test
-
-    hashes = F.transform(F.sequence(start, end - 1 + last), lambda i: F.xxhash64(F.substring(raw, i + 1, F.lit(S))))
-    return _let(hashes, lambda h: F.transform(
-        F.filter(F.sequence(F.lit(0), end - start - 1), lambda i: least_at(h, i, 0) | least_at(h, i, last)),
-        lambda i: F.shiftleft((i + start).cast("long"), 32).bitwiseOR(
-            F.xxhash64(F.substring(raw, i + start + 1, F.lit(K))).bitwiseAND(F.lit(0xFFFFFFFF))),
-    ))
+    # The place in the block fills the low bits: it survives the filter, and of equal hashes the first is the least.
+    marked = F.transform(F.sequence(start, end - 1 + last), lambda i: F.shiftleft(
+        F.xxhash64(F.substring(raw, i + 1, F.lit(S))), 20).bitwiseOR((i - start).cast("long")))
+
+    def least(value: Column, hashes: Column, places: list[Column]) -> Column:
+        # Nested to the right, so that the first greater neighbour ends the test.
+        return reduce(lambda rest, place: (value < hashes[place]) & rest, reversed(places), F.lit(True))
+
+    def edges(hashes: Column) -> Column:
+        windows = end - start
+        first = F.filter(hashes, lambda h, i: (i < windows) & least(h, hashes, [i + j for j in range(1, last + 1)]))
+        final = F.filter(hashes, lambda h, i: (i >= last) & least(h, hashes, [i - j for j in range(1, last + 1)]))
+        place = F.lit((1 << 20) - 1)
+        return F.array_sort(F.concat(F.transform(first, lambda h: h.bitwiseAND(place)),
+                                     F.transform(final, lambda h: h.bitwiseAND(place) - last)))
+
+    return F.transform(_let(marked, edges), lambda i: F.shiftleft(i + start, 32).bitwiseOR(
+        F.xxhash64(F.substring(raw, (i + start + 1).cast("int"), F.lit(K))).bitwiseAND(F.lit(0xFFFFFFFF))))
 
 
 def anchors(text: Column) -> Column:

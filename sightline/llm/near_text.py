@@ -3,9 +3,10 @@
 Texts with the same set are one text from the start. The others meet in bands of
 minima; the low bits of all minima, packed, then estimate how alike a candidate
 pair is, and the full sets decide. Members of a band's bucket are first compared
-with one of them. Only where that leaves a bucket in several components are the
-members of different components compared with each other, so no link between
-components is missed and a group of copies isn't expanded into all its pairs.
+with one of them, which settles most groups. Texts that buckets bring together,
+but that are still in several components, are then compared in tiles: a tile
+counts the shingles that its texts have in common and returns only the links that
+join components, so no link is missed and no group is expanded into its pairs.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.components import components
+from sightline.llm.components import components, spanning
 from sightline.llm.words import mix, text_slices, word_hashes
 from sightline.session import materialise
 
@@ -26,6 +28,9 @@ BANDS = 24
 LOW_BITS = 2
 # Six deviations of the estimate below the limit of 0.8.
 LEAST_ESTIMATE = 0.5
+TILE_TEXTS = 1000
+TILE_SHINGLES = 1_000_000
+_FREQUENT = 16
 
 _MULTIPLIERS = mix(np.arange(1, ROWS * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 _PLACES = mix(np.arange(101, 133, dtype=np.uint64)) | np.uint64(1)
@@ -80,8 +85,49 @@ def _set_reader(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
             for row, data, offsets in text_slices(batch.column(1)):
                 found = [s.view(np.int64) for s in shingle_sets(data, offsets, size)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(found)), pa.array(found, pa.list_(pa.int64()))],
-                    names=["doc_id", "shingles"])
+                    [batch.column(0).slice(row, len(found)), pa.array(found, pa.list_(pa.int64())),
+                     *(c.slice(row, len(found)) for c in batch.columns[2:])],
+                    names=["doc_id", "shingles", *batch.schema.names[2:]])
+    return run
+
+
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets have in common."""
+    sizes = np.array([len(s) for s in sets])
+    row = np.repeat(np.arange(len(sets)), sizes)
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    # Frequent shingles go through a matrix product, the others pair by pair.
+    frequent = np.flatnonzero(count > _FREQUENT)
+    place = np.full(len(count), -1)
+    place[frequent] = np.arange(len(frequent))
+    for start in range(0, len(frequent), 2048):
+        own = (place[column] >= start) & (place[column] < start + 2048)
+        marks = np.zeros((len(sets), 2048), np.float32)
+        marks[row[own], place[column[own]] - start] = 1
+        common += marks @ marks.T
+    order = np.argsort(column, kind="stable")
+    order = order[(count[column[order]] > 1) & (count[column[order]] <= _FREQUENT)]
+    row, column = row[order], column[order]
+    for step in range(1, _FREQUENT):
+        same = np.flatnonzero(column[step:] == column[:-step])
+        if not len(same):
+            break
+        found = np.bincount(row[same] * len(sets) + row[same + step], minlength=common.size).reshape(common.shape)
+        common += found + found.T
+    np.fill_diagonal(common, sizes)
+    return common
+
+
+def _tile_comparer(percent: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        ids, sizes = rows["doc_id"].to_numpy(), rows["shingles"].map(len).to_numpy()
+        common = common_shingles(rows["shingles"].tolist())
+        linked = 100 * common.astype(np.int64) >= percent * (sizes[:, None] + sizes - common.astype(np.int64))
+        a, b = np.nonzero(np.triu(linked, 1))
+        root = spanning(a, b, len(ids))
+        joined = np.flatnonzero(root != np.arange(len(ids)))
+        return pd.DataFrame({"a": ids[root[joined]], "b": ids[joined]})
     return run
 
 
@@ -147,18 +193,24 @@ def near_duplicate_texts(documents: DataFrame, shingle_words: int = 5, percent:
     links = materialise(_confirmed(tested, distinct, texts, shingle_words, percent), "near_text_links")
     groups = components(links)
 
-    # Buckets that still hold several components: compare across them, except with the lead, which is done.
-    labelled = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    mixed = labelled.join(
-        labelled.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                                     F.max_by("component", F.col("doc_id") == F.col("lead")).alias("main"))
-        .filter("least != most").select("band", "main"), "band").filter("lead != doc_id")
-    apart = mixed.filter(F.col("component") != F.col("main")).select(
-        "band", F.col("doc_id").alias("a"), F.col("component").alias("own"))
-    other = (F.col("component") != F.col("own")) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("doc_id")))
-    rest = apart.join(mixed, "band").filter(other).select("a", F.col("doc_id").alias("b")).distinct()
-    more = materialise(_confirmed(rest, distinct, texts, shingle_words, percent), "near_text_links")
+    near = components(tested).withColumnRenamed("component", "cluster")
+    labelled = materialise(
+        near.join(groups, "node", "left").select("cluster", F.col("node").alias("doc_id"), F.coalesce("component", "node").alias("part"))
+        .join(distinct.select("doc_id", "n_shingles"), "doc_id"), "near_text_clusters")
+    # A cluster of two was settled by its one comparison.
+    open_clusters = (labelled.groupBy("cluster").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.min("part").alias("least"), F.max("part").alias("most"))
+        .filter("n > 2 AND least != most")
+        .select("cluster", F.greatest(F.ceil(F.col("n") / TILE_TEXTS), F.ceil(F.col("size") / TILE_SHINGLES)).cast("int").alias("tiles")))
+    members = labelled.join(open_clusters, "cluster").withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles").cast("int"))
+    sets = texts.join(members.select("doc_id", "cluster", "tile", "tiles"), "doc_id").select(
+        "doc_id", "text", "cluster", "tile", "tiles").mapInArrow(
+        _set_reader(shingle_words), "doc_id long, shingles array<long>, cluster long, tile int, tiles int")
+    meetings = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: F.struct(
+        F.least(t, F.col("tile")).alias("first"), F.greatest(t, F.col("tile")).alias("second")))
+    more = materialise(
+        sets.withColumn("pair", F.explode(meetings)).select("cluster", "pair.*", "tile", "doc_id", "shingles")
+        .groupBy("cluster", "first", "second").applyInPandas(_tile_comparer(percent), "a long, b long"), "near_text_links")
     if not more.isEmpty():
         groups = components(links.union(more))
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.components import components
+from sightline.llm.components import components, spanning
 from sightline.session import materialise
 
 TILE_ROWS = 4096
@@ -59,19 +59,6 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, least: float) -
             yield x[sure], y[sure]
 
 
-def _spanning(x: np.ndarray, y: np.ndarray, n: int) -> np.ndarray:
-    """The least position that links reach from each of n positions."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[x], root[y])
-        before = root.copy()
-        np.minimum.at(root, root[x], low)
-        np.minimum.at(root, root[y], low)
-        root = root[root]
-        if (root == before).all():
-            return root
-
-
 def _tile_comparer(axes: np.ndarray, least: float) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         first, second = key
@@ -90,7 +77,7 @@ def _tile_comparer(axes: np.ndarray, least: float) -> Callable[[tuple, pd.DataFr
             # Links between rows that others already join add nothing to the components.
             new = root[x] != root[y]
             if new.any():
-                root = _spanning(np.concatenate([np.arange(len(ids)), x[new]]), np.concatenate([root, y[new]]), len(ids))
+                root = spanning(np.concatenate([np.arange(len(ids)), x[new]]), np.concatenate([root, y[new]]), len(ids))
         touched = np.flatnonzero((links > 0) | (root != np.arange(len(ids))))
         return pd.DataFrame({"vec_id": ids[touched], "links": links[touched], "joined": ids[root[touched]]})
     return run
