@@ -80,7 +80,8 @@ def _with_next(documents: DataFrame, buckets: int) -> DataFrame:
     Documents are split into ranges of doc_id. Each range also gets a copy of the
     one document that follows its last, so no order spans more than a range.
     """
-    bounds = sorted(set(documents.approxQuantile("doc_id", [i / buckets for i in range(1, buckets)], 0.1 / buckets)))
+    shares = [i / buckets for i in range(1, buckets)]
+    bounds = sorted(set(documents.approxQuantile("doc_id", shares, 0.1 / buckets))) if shares else []
     cuts = F.array(*[F.lit(int(b)) for b in bounds]).cast("array<bigint>")
     # The number of bounds below an id; equal ids share a range.
     with_range = documents.withColumn("part", F.size(F.filter(cuts, lambda b: b < F.col("doc_id"))))
@@ -116,8 +117,6 @@ def fingerprint_documents(documents: DataFrame, buckets: int | None = None) -> D
     """
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    if rows.isEmpty():
-        buckets = 1
     buckets = buckets or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     if rows.isEmpty():
         return _result(rows.withColumns({c: F.lit(None).cast(t) for c, t in (
