@@ -57,13 +57,15 @@ def tag_reports(feed: DataFrame) -> DataFrame:
     keeps every input column, adds ``ts`` and the parsed numbers as
     ``duration_value, latitude_value, longitude_value``, and ``reject_reason``.
     """
-    parsed = feed.select(
-        "*",
+    # Behind inline() the parsed values are plain columns: a later filter uses them
+    # instead of parsing the text a second time.
+    values = F.struct(
         parse.report_time("datetime").alias("ts"),
         parse.decimal("duration").alias("duration_value"),
         parse.decimal("latitude").alias("latitude_value"),
         parse.decimal("longitude").alias("longitude_value"),
     )
+    parsed = feed.select("*", F.inline(F.array(values)))
     return parsed.withColumn(
         "reject_reason",
         reject_reason(

@@ -26,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,21 +41,25 @@ _TIEBREAK = "_seq_tiebreak"
 
 
 def _prefix_scan(time_col: str):
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = 0
-        last = pd.NaT
-        for pdf in batches:
-            n = len(pdf)
+    """Append each row's position in its sorted partition and the previous row's time.
+
+    Times stay whole microseconds, which hold any four-digit year.
+    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, last = 0, None
+        for batch in batches:
+            n = batch.num_rows
             if n == 0:
                 continue
-            times = pdf[time_col]
-            prev = times.shift(1)
-            prev.iloc[0] = last
-            pdf[_POS] = np.arange(seen, seen + n, dtype=np.int64)
-            pdf[_PREV] = prev
+            times = batch.column(time_col)
+            first = pa.array([last], times.type)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(np.arange(seen, seen + n, dtype=np.int64)),
+                 pa.concat_arrays([first, times.slice(0, n - 1)])],
+                names=[*batch.schema.names, _POS, _PREV],
+            )
             seen += n
-            last = times.iloc[-1]
-            yield pdf
+            last = times[n - 1]
 
     return scan
 
@@ -89,7 +93,7 @@ def sequence_by_time(
         ]
     )
     scanned = materialise(
-        ordered.mapInPandas(_prefix_scan(time_col), scan_schema), "sequence", work_path
+        ordered.mapInArrow(_prefix_scan(time_col), scan_schema), "sequence", work_path
     )
 
     per_part = scanned.groupBy(_PART).agg(

@@ -191,17 +191,17 @@ def fit_cluster_classifier(spark: SparkSession, folder: str, k: int = 10,
                            fraction: float = 0.6, seed: int = 42) -> ClusterClassifier:
     """Features fitted on all complete rows, hash split, cross-validated network.
 
-    Rows whose label is outside ``0..k-1`` cannot be learned and are left out.
+    Rows whose label is outside ``0..k-1`` cannot be learned from; in the hold-out set they stay.
     The featured rows are written once so the folds, the refit and the
     hold-out scoring all read the same rows.
     """
     feature_model, featured = featured_rows(spark, folder)
-    featured = featured.filter(F.col("label").between(0, k - 1)).select(
+    featured = featured.select(
         "row_id", "label", features.FEATURES,
         classify.is_train(F.col("row_id"), fraction, seed).alias("is_train"),
     )
     featured = materialise(featured, "featured_labelled")
-    train = featured.filter("is_train")
+    train = featured.filter(F.col("is_train") & F.col("label").between(0, k - 1))
     holdout = featured.filter(~F.col("is_train"))
     cv = classify.cross_validate(
         train, k, hidden_sizes, folds, block_size, max_iter, tol, seed

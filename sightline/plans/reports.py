@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sightline.functions import parse
 from sightline.operators import cleaning, ordering, versions
 from sightline.plans._sql import CLEAN_CTE, GAPS_CTE, TAGGED_FEED_CTE
-from sightline.session import fresh_path
+from sightline.session import fresh_path, materialise
 from sightline.sources import tables
 
 REPORT_COLUMNS = ("report_id", "ts", "state", "shape", "duration", "latitude", "longitude")
@@ -126,11 +126,13 @@ def strict_parse_durations(spark: SparkSession, folder: str) -> DataFrame:
 
     NULL stays NULL and ``NaN`` is accepted; anything else that is not decimal
     text (empty, ``2x``, ``~5``, ``1,5``) stops the job with an error naming
-    the value. The check runs inside the projection, so no partial result is
-    ever returned.
+    the value. All values are parsed and written before the table is returned,
+    so no caller ever gets a part of it.
     """
     feed = tables.read_table(spark, folder, "report_feed")
-    return feed.select("report_id", parse.strict_decimal("duration").alias("duration"))
+    return materialise(
+        feed.select("report_id", parse.strict_decimal("duration").alias("duration")), "strict_durations"
+    )
 
 
 # --- global time order --------------------------------------------------------
@@ -235,18 +237,18 @@ def approx_gap_quantiles(spark: SparkSession, folder: str,
     ).select(F.col("z.p").alias("p"), F.col("z.value").alias("value"))
 
 
-def approx_distinct_locations_by_state(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_locations_by_state(spark: SparkSession, folder: str, log_entries: int = 14) -> DataFrame:
     """Per state: cleaned reports and the estimated number of distinct locations.
 
-    HyperLogLog++ sketches (relative standard deviation ``rsd``) are merged
-    across tasks, so memory per state stays fixed however many reports it has.
-    The estimate is capped by the row count.
+    Theta sketches of 2**``log_entries`` hashes are merged across tasks, so memory
+    per state stays fixed however many reports it has. States with fewer distinct
+    locations than that are counted exactly.
     """
     rows = cleaned(spark, folder)
     return rows.groupBy("state").agg(
         F.count(F.lit(1)).alias("n"),
-        F.approx_count_distinct(F.struct("latitude", "longitude"), rsd).alias("_est"),
-    ).select("state", "n", F.least(F.col("_est"), F.col("n")).alias("locations"))
+        F.theta_sketch_agg(F.concat_ws(" ", "latitude", "longitude"), log_entries).alias("_sketch"),
+    ).select("state", "n", F.least(F.theta_sketch_estimate("_sketch"), F.col("n")).alias("locations"))
 
 
 # --- versions -----------------------------------------------------------------

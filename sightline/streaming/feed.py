@@ -40,8 +40,9 @@ def read_feed(spark: SparkSession, source_dir: str, files_per_batch: int | None
     """The feed folder as a stream of raw lines (Parquet files, fixed schema).
 
     Files are taken in arrival order; ``files_per_batch`` bounds each micro-batch.
+    Files of any age are read, also those far older than the newest.
     """
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir)

@@ -58,3 +58,12 @@ def test_plan_has_no_single_partition_exchange_over_rows(spark):
     # The only single-partition step is over the per-partition offset table.
     assert "BroadcastExchange" in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_any_four_digit_year_is_ordered(spark):
+    times = [dt.datetime(2999, 1, 1), dt.datetime(1500, 1, 1), dt.datetime(2001, 1, 1)]
+    df = spark.createDataFrame([(i, t, t) for i, t in enumerate(times)],
+                               "report_id long, ts timestamp_ntz, received_at timestamp_ntz")
+    got = {r.report_id: (r.row_index, r.gap_minutes) for r in ordering.sequence_by_time(df).collect()}
+    assert got == {1: (0, 0.0), 2: (1, (times[2] - times[1]).total_seconds() / 60),
+                   0: (2, (times[0] - times[2]).total_seconds() / 60)}
