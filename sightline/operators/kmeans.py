@@ -1,44 +1,45 @@
-"""k-means on planar points: seeded restarts, distributed Lloyd refinement, elbow rule.
+"""k-means on planar points: restarts on a summary, distributed Lloyd passes, elbow rule.
 
 How a fit runs:
 
-1. **Seeding on a bounded sample.** A uniform sample of at most
-   ``sample_size`` points is drawn with Spark and replicated once per restart.
-   ``applyInPandas`` runs greedy k-means++ seeding plus Lloyd iterations on
-   each replica, one restart per task, for every requested k, and returns one
-   small row of centres per (k, restart); the lowest sample cost wins for each
-   k. The sample size bounds the memory of every task, whatever the size of
-   the data.
-2. **Refinement on all points.** Lloyd iterations run as Spark aggregations:
-   each pass assigns every point to its nearest centre with a generated
-   expression (the k centres are literals, so there is no join) and
-   aggregates count and coordinate sums per label with map-side partial
-   aggregation; only k rows reach the driver. Passes stop when no centre moves
-   more than ``tol`` or after ``max_iter`` passes.
-3. **Canonical labels.** Clusters are numbered by centre x then y, so a fit
+1. **Summary of all points.** Both axes are cut into slices, half of the cuts
+   by rank and half evenly spaced. Grouping every point by its two slices gives one row per
+   occupied cell: mean position and number of points. The number of slices
+   bounds this table, whatever the size of the data.
+2. **Starts.** Many greedy k-means++ restarts run on the summary, spread over
+   tasks. Those with the lowest costs are then compared on all points.
+3. **Refinement on all points.** Lloyd iterations run as Spark aggregations:
+   each pass assigns every point to its nearest centre, sums counts and
+   coordinates per label within its partition and then over all partitions;
+   only k rows reach the driver. A centre without points moves to
+   a point far from its own centre, so a fit has k centres wherever there are k
+   distinct points.
+4. **Canonical labels.** Clusters are numbered by centre x then y, so a fit
    always gets the same numbering, also after a save and load.
 
-Greedy k-means++ restarts find markedly lower costs on this kind of data than
-a single k-means|| start, which is why seeding is done this way rather than
-with MLlib's estimator.
+The passes of the winning start and those over all points together stay within
+``max_iter``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.geometry import Centre, with_nearest
 
-DEFAULT_SAMPLE = 100_000
-DEFAULT_RESTARTS = 8
+SLICES = 100
+DEFAULT_RESTARTS = 32
+# Starts per k whose cost is compared on all points.
+FINALISTS = 8
 
 
 @dataclass
@@ -73,156 +74,153 @@ def prepare_points(points: DataFrame, x: str = "longitude", y: str = "latitude")
     )
 
 
-# --- seeding ------------------------------------------------------------------
+# --- starts -------------------------------------------------------------------
 
-def _seed_group(chunks: Sequence[Sequence[int]], local_iters: int, base_seed: int):
-    """The per-(restart, chunk of k) seeding function for ``applyInPandas``: one row per k.
+def summarise(points: DataFrame, slices: int = SLICES) -> pd.DataFrame:
+    """Mean position ``x, y`` and number ``n`` of the points in each occupied cell.
+
+    ``points`` has columns ``x, y`` (see :func:`prepare_points`). Every point
+    counts in one of at most ``slices ** 2`` cells.
+    """
+    half = slices // 2
+    shares = [0.001, *(i / half for i in range(1, half)), 0.999]
+    cells = points
+    for column, found in zip(("x", "y"), points.approxQuantile(["x", "y"], shares, 0.0005)):
+        # Cuts by rank part dense places, evenly spaced ones the sparse outskirts.
+        even = np.linspace(found[0], found[-1], half)[1:-1].tolist() if found else [0.0]
+        splits = [-math.inf, *sorted({*found, *even}), math.inf]
+        cells = Bucketizer(splits=splits, inputCol=column, outputCol=f"{column}_slice").transform(cells)
+    return (
+        cells.groupBy("x_slice", "y_slice")
+        .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count(F.lit(1)).alias("n"))
+        .orderBy("x_slice", "y_slice")
+        .select("x", "y", "n")
+        .toPandas()
+    )
+
+
+def _starter(summary: pd.DataFrame, max_passes: int,
+             base_seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """One start on the summary for each row (k, restart), for ``mapInPandas``.
 
     Everything it calls is defined inside it, so the function ships to Python
     workers by value and needs nothing installed there but NumPy and pandas.
     """
+    X, weight = summary[["x", "y"]].to_numpy(float), summary["n"].to_numpy(float)
 
-    def greedy_plus_plus(X: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-        # Greedy k-means++: each step keeps the best of 2 + log k sampled candidates.
-        n = len(X)
-        first = X[rng.integers(n)]
-        closest = ((X - first) ** 2).sum(axis=1)
-        centres = [first]
-        trials = 2 + int(math.log(k))
-        for _ in range(1, k):
-            total = closest.sum()
-            if total <= 0:
-                break  # fewer distinct points than k
-            picks = rng.choice(n, size=trials, p=closest / total)
-            best_cost, best_idx, best_closest = math.inf, -1, closest
-            for idx in picks:
-                cand = np.minimum(closest, ((X - X[idx]) ** 2).sum(axis=1))
-                cost = cand.sum()
-                if cost < best_cost:
-                    best_cost, best_idx, best_closest = cost, idx, cand
-            centres.append(X[best_idx])
-            closest = best_closest
-        return np.array(centres)
-
-    def nearest(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def squared(C: np.ndarray) -> np.ndarray:
         # Plain broadcasting per dimension: no BLAS threads competing between workers.
-        dx = X[:, 0:1] - C[None, :, 0]
-        dy = X[:, 1:2] - C[None, :, 1]
-        d = dx * dx + dy * dy
-        labels = d.argmin(axis=1)
-        return labels, d[np.arange(len(X)), labels]
-
-    def lloyd(X: np.ndarray, C: np.ndarray, iters: int) -> tuple[np.ndarray, float]:
-        previous = None
-        for _ in range(iters):
-            labels, _ = nearest(X, C)
-            if previous is not None and np.array_equal(labels, previous):
+        return (X[:, 0:1] - C[None, :, 0]) ** 2 + (X[:, 1:2] - C[None, :, 1]) ** 2
+
+    def greedy_plus_plus(k: int, rng: np.random.Generator) -> np.ndarray:
+        # Each step keeps the best of 2 + log k candidates drawn by their share of the cost.
+        chosen = [int(rng.choice(len(X), p=weight / weight.sum()))]
+        closest = squared(X[chosen])[:, 0]
+        while len(chosen) < k and closest.any():
+            share = closest * weight
+            picks = rng.choice(len(X), size=2 + int(math.log(k)), p=share / share.sum())
+            left = np.minimum(closest[:, None], squared(X[picks]))
+            best = int((left * weight[:, None]).sum(axis=0).argmin())
+            chosen.append(int(picks[best]))
+            closest = left[:, best]
+        return X[chosen]
+
+    def lloyd(C: np.ndarray) -> tuple[np.ndarray, float, int]:
+        labels = None
+        for passes in range(max_passes + 1):
+            distance = squared(C)
+            before, labels = labels, distance.argmin(axis=1)
+            if passes == max_passes or (before is not None and np.array_equal(labels, before)):
                 break
-            previous = labels
-            k = len(C)
-            counts = np.bincount(labels, minlength=k)
-            nonempty = counts > 0
-            moved = C.copy()
-            for axis in (0, 1):
-                sums = np.bincount(labels, weights=X[:, axis], minlength=k)
-                moved[nonempty, axis] = sums[nonempty] / counts[nonempty]
-            C = moved
-        _, d = nearest(X, C)
-        return C, float(d.sum())
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        restart = int(pdf["restart"].iloc[0])
-        chunk = int(pdf["chunk"].iloc[0])
-        X = pdf[["x", "y"]].to_numpy(dtype=float)
-        out = []
-        for k in chunks[chunk]:
-            rng = np.random.default_rng([base_seed, k, restart])
-            C, cost = lloyd(X, greedy_plus_plus(X, min(k, len(X)), rng), local_iters)
-            out.append((k, restart, cost, C[:, 0].tolist(), C[:, 1].tolist()))
-        return pd.DataFrame(out, columns=["k", "restart", "cost", "cx", "cy"])
+            n = np.bincount(labels, weight, len(C))
+            sums = np.column_stack([np.bincount(labels, weight * X[:, axis], len(C)) for axis in (0, 1)])
+            C = np.where(n[:, None] > 0, sums / np.maximum(n, 1)[:, None], C)
+        return C, float((distance.min(axis=1) * weight).sum()), passes
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for k, restart in zip(batch["k"].tolist(), batch["restart"].tolist()):
+                C, cost, passes = lloyd(greedy_plus_plus(k, np.random.default_rng([base_seed, k, restart])))
+                out.append((k, restart, cost, passes, C[:, 0].tolist(), C[:, 1].tolist()))
+            yield pd.DataFrame(out, columns=["k", "restart", "cost", "passes", "cx", "cy"])
 
     return run
 
 
-def seed_centres(
-    points: DataFrame,
-    ks: Sequence[int],
-    restarts: int = DEFAULT_RESTARTS,
-    sample_size: int = DEFAULT_SAMPLE,
-    seed: int = 42,
-    local_iters: int = 100,
-) -> dict[int, np.ndarray]:
-    """Best seeded centres for every k in ``ks``, from one parallel job.
+@dataclass
+class Start:
+    """Start centres of a fit and the Lloyd passes on the summary that led to them."""
+
+    centres: np.ndarray
+    passes: int = 0
 
-    ``points`` has columns ``x, y`` (see :func:`prepare_points`). Returns, per
-    k, an array of at most k centres (fewer when the sample has fewer distinct
-    points).
+
+def find_starts(points: DataFrame, summary: pd.DataFrame, ks: Sequence[int], restarts: int = DEFAULT_RESTARTS,
+                seed: int = 42, max_passes: int = 20) -> dict[int, Start]:
+    """The best of ``restarts`` starts for every k, all from one parallel job.
+
+    The summary hides how far the points of a cell lie apart, so the best few
+    starts on it are compared by their exact cost, in one pass over ``points``.
     """
-    ks = sorted(set(int(k) for k in ks))
-    n = points.count()
-    if n == 0 or not ks:
-        return {k: np.zeros((0, 2)) for k in ks}
-    fraction = min(1.0, sample_size / n)
-    sample = points if fraction >= 1.0 else points.sample(fraction=fraction, seed=seed)
-    # Spread the (restart, k) work over the cluster: each group holds one copy of
-    # the sample and seeds one restart for a chunk of the k values.
-    slots = max(1, points.sparkSession.sparkContext.defaultParallelism)
-    n_chunks = max(1, min(len(ks), -(-slots // restarts)))
-    chunks = [ks[i::n_chunks] for i in range(n_chunks)]
-    groups = F.array(
-        *(F.struct(F.lit(r).alias("restart"), F.lit(c).alias("chunk"))
-          for r in range(restarts) for c in range(n_chunks))
-    )
-    replicas = sample.select("x", "y", F.explode(groups).alias("g")).select(
-        "g.restart", "g.chunk", "x", "y"
-    )
-    seeded = (
-        replicas.repartition(restarts * n_chunks, "restart", "chunk")
-        .groupBy("restart", "chunk")
-        .applyInPandas(
-            _seed_group(chunks, local_iters, seed),
-            "k int, restart int, cost double, cx array<double>, cy array<double>",
-        )
-    )
-    best: dict[int, tuple[float, np.ndarray]] = {}
-    for row in seeded.collect():  # one row per (k, restart): k centres each
-        centres = np.column_stack([row.cx, row.cy]) if row.cx else np.zeros((0, 2))
-        if row.k not in best or row.cost < best[row.k][0]:
-            best[row.k] = (row.cost, centres)
-    return {k: best[k][1] for k in ks}
+    ks = sorted({int(k) for k in ks})
+    if summary.empty or not ks:
+        return {k: Start(np.zeros((0, 2))) for k in ks}
+    spark = points.sparkSession
+    tasks = min(restarts * len(ks), 4 * spark.sparkContext.defaultParallelism)
+    wanted = spark.range(0, restarts * len(ks), 1, tasks).select(
+        F.element_at(F.array(*map(F.lit, ks)), (F.col("id") % len(ks) + 1).cast("int")).alias("k"),
+        F.floor(F.col("id") / len(ks)).alias("restart"))
+    found = wanted.mapInPandas(
+        _starter(summary, max_passes, seed),
+        "k int, restart int, cost double, passes int, cx array<double>, cy array<double>")
+    ranked = found.groupBy("k").agg(
+        F.slice(F.array_sort(F.collect_list(F.struct("cost", "restart", "passes", "cx", "cy"))), 1, FINALISTS).alias("starts"))
+    finalists = [(row.k, Start(np.column_stack([start.cx, start.cy]), start.passes))
+                 for row in ranked.orderBy("k").collect() for start in row.starts]
+    stats = _label_stats(points, {i: [(0, *c) for c in start.centres.tolist()] for i, (_, start) in enumerate(finalists)})
+    costs = {i: sum(r.sse for r in rows) for i, rows in stats.items()}
+    return {k: finalists[min((i for i, (own, _) in enumerate(finalists) if own == k), key=costs.get)][1] for k in ks}
 
 
 # --- refinement ---------------------------------------------------------------
 
-def _label_stats(vectors: DataFrame, centre_sets: dict[int, Sequence[Centre]]):
-    """Per (k, label): count, coordinate sums and SSE, for several centre sets in one job.
+def _partial_stats(centre_sets: dict[int, list[Centre]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Count, coordinate sums and SSE per (k, label) of one partition, for ``mapInPandas``."""
+    places = {k: np.array([c[1:] for c in centres]).T for k, centres in centre_sets.items()}
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = {k: np.zeros((4, cx.size)) for k, (cx, _) in places.items()}
+        for batch in batches:
+            x, y = batch["x"].to_numpy(), batch["y"].to_numpy()
+            for k, (cx, cy) in places.items():
+                distance = (x[:, None] - cx) ** 2 + (y[:, None] - cy) ** 2
+                label = distance.argmin(axis=1)
+                for total, value in zip(totals[k], (None, x, y, distance.min(axis=1))):
+                    total += np.bincount(label, value, cx.size)
+        for k, (n, sx, sy, sse) in totals.items():
+            yield pd.DataFrame({"k": k, "label": range(len(n)), "n": n.astype("int64"), "sx": sx, "sy": sy, "sse": sse})
+
+    return run
+
+
+def _label_stats(vectors: DataFrame, centre_sets: dict[int, list[Centre]]) -> dict[int, list]:
+    """Per (k, label) with points: count, coordinate sums and SSE, for several centre sets in one job.
 
-    Each centre set gets its own small projection (compiled on its own); the
-    projections are unioned and aggregated together with map-side partial
-    aggregation, so a job returns only sum-of-k rows.
+    The points are read once for all sets. Array arithmetic is used because
+    generated code would be compiled anew for the centres of every pass.
     """
-    parts = [
-        with_nearest(vectors.select("x", "y"), "x", "y", c, "label", "d").select(
-            F.lit(k).alias("k"), "x", "y", "label", "d"
-        )
-        for k, c in centre_sets.items()
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
     rows = (
-        union.groupBy("k", "label")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("x").alias("sx"),
-            F.sum("y").alias("sy"),
-            F.sum("d").alias("sse"),
-        )
+        vectors.select("x", "y")
+        .mapInPandas(_partial_stats(centre_sets), "k int, label int, n long, sx double, sy double, sse double")
+        .groupBy("k", "label")
+        .agg(*(F.sum(c).alias(c) for c in ("n", "sx", "sy", "sse")))
+        .filter("n > 0")
         .collect()
     )
     stats: dict[int, list] = {k: [] for k in centre_sets}
     for r in rows:
-        stats[int(r.k)].append(r)
+        stats[r.k].append(r)
     return stats
 
 
@@ -232,48 +230,51 @@ def canonical(coords: Iterable[Sequence[float]]) -> list[Centre]:
     return [(i, cx, cy) for i, (cx, cy) in enumerate(ordered)]
 
 
-# Most centres compared in one job (each k still compiles as its own projection).
-CENTRES_PER_PASS = 1000
-
-
-def _batches(ks: Sequence[int], centres: dict[int, list[Centre]]) -> list[list[int]]:
-    batches: list[list[int]] = [[]]
-    size = 0
-    for k in ks:
-        if batches[-1] and size + len(centres[k]) > CENTRES_PER_PASS:
-            batches.append([])
-            size = 0
-        batches[-1].append(k)
-        size += len(centres[k])
-    return batches
+def _far_points(points: DataFrame, centres: list[Centre], wanted: int) -> list[tuple[float, float]]:
+    """Up to ``wanted`` points off their centres: the farthest of each label, the farthest first."""
+    far = (
+        with_nearest(points.select("x", "y"), "x", "y", centres, "label", "d")
+        .filter("d > 0")
+        .groupBy("label")
+        .agg(F.max(F.struct("d", "x", "y")).alias("far"))
+        .orderBy(F.desc("far"))
+        .limit(wanted)
+    )
+    return [(r.far.x, r.far.y) for r in far.collect()]
 
 
-def refine_many(vectors: DataFrame, starts: dict[int, np.ndarray], max_iter: int = 40,
+def refine_many(vectors: DataFrame, starts: dict[int, Start], max_iter: int = 40,
                 tol: float = 1e-4) -> dict[int, KMeansFit]:
-    """Lloyd passes over all points for several k at once, from the given start centres.
+    """Lloyd passes over all points for several k at once, from the given starts.
 
     Each pass is one Spark aggregation for every k that is still moving; a k
-    stops when no centre moves more than ``tol`` or after ``max_iter`` moves.
-    Returns each k's fit with the exact cost of its final centres.
+    stops when no centre moves more than ``tol`` or when its passes, those of
+    its start included, reach ``max_iter``. Centres that are missing or have no
+    points are first replaced by points far from their centres; these steps
+    only complete the starts and do not count. Returns each k's fit with the
+    exact cost of its final centres.
     """
-    centres = {k: canonical(c) for k, c in starts.items()}
-    moves = {k: 0 for k in starts}
-    done: dict[int, KMeansFit] = {}
+    centres = {k: canonical(start.centres) for k, start in starts.items()}
+    moves = {k: start.passes for k, start in starts.items()}
+    done = {k: KMeansFit(k=k, centres=[], sse=0.0, n=0) for k in starts if not centres[k]}
     active = [k for k in starts if centres[k]]
-    for k in starts:
-        if not centres[k]:
-            done[k] = KMeansFit(k=k, centres=[], sse=0.0, n=0)
     while active:
-        stats: dict[int, list] = {}
-        for batch in _batches(active, centres):
-            stats.update(_label_stats(vectors, {k: centres[k] for k in batch}))
+        stats = _label_stats(vectors, {k: centres[k] for k in active})
         still = []
         for k in active:
             rows = stats[k]
+            used = {int(r.label) for r in rows}
+            if len(used) < k:
+                kept = [c for c in centres[k] if c[0] in used]
+                far = _far_points(vectors, kept, k - len(kept))
+                if far or len(kept) < len(centres[k]):
+                    centres[k] = canonical([(x, y) for _, x, y in kept] + far)
+                    still.append(k)
+                    continue
             sizes = {int(r.label): int(r.n) for r in rows}
             sse = {int(r.label): float(r.sse) for r in rows}
             means = {int(r.label): (r.sx / r.n, r.sy / r.n) for r in rows}
-            moved = [(lab, *means.get(lab, (cx, cy))) for lab, cx, cy in centres[k]]
+            moved = [(lab, *means[lab]) for lab, _, _ in centres[k]]
             shift = max(math.hypot(a[1] - b[1], a[2] - b[2]) for a, b in zip(moved, centres[k]))
             if shift <= tol or moves[k] >= max_iter:
                 done[k] = KMeansFit(
@@ -288,24 +289,16 @@ def refine_many(vectors: DataFrame, starts: dict[int, np.ndarray], max_iter: int
     return {k: done[k] for k in starts}
 
 
-def refine(vectors: DataFrame, k: int, start: np.ndarray, max_iter: int = 40,
-           tol: float = 1e-4) -> KMeansFit:
-    """Lloyd passes over all points for one k from ``start`` centres (exact final cost)."""
-    return refine_many(vectors, {k: start}, max_iter, tol)[k]
-
-
 def fit(vectors: DataFrame, k: int, max_iter: int = 40, restarts: int = DEFAULT_RESTARTS,
-        sample_size: int = DEFAULT_SAMPLE, seed: int = 42, tol: float = 1e-4) -> KMeansFit:
+        seed: int = 42, tol: float = 1e-4) -> KMeansFit:
     """Fit k-means for one k on persisted ``x, y`` points (see :func:`prepare_points`)."""
-    start = seed_centres(vectors, [k], restarts, sample_size, seed)[k]
-    return refine(vectors, k, start, max_iter, tol)
+    return fit_many(vectors, [k], max_iter, restarts, seed, tol)[k]
 
 
-def fit_many(vectors: DataFrame, ks: Sequence[int], max_iter: int = 40,
-             restarts: int = DEFAULT_RESTARTS, sample_size: int = DEFAULT_SAMPLE,
+def fit_many(vectors: DataFrame, ks: Sequence[int], max_iter: int = 40, restarts: int = DEFAULT_RESTARTS,
              seed: int = 42, tol: float = 1e-4) -> dict[int, KMeansFit]:
-    """Fit every k in ``ks``: seeded together in one job, refined together pass by pass."""
-    starts = seed_centres(vectors, ks, restarts, sample_size, seed)
+    """Fit every k in ``ks``: started together in one job, refined together pass by pass."""
+    starts = find_starts(vectors, summarise(vectors), ks, restarts, seed, max_iter // 2)
     return refine_many(vectors, starts, max_iter, tol)
 
 
@@ -351,30 +344,26 @@ def elbow_search(
     threshold: float = 0.01,
     max_iter: int = 40,
     restarts: int = DEFAULT_RESTARTS,
-    sample_size: int = DEFAULT_SAMPLE,
     seed: int = 42,
-    window: int = 2,
 ) -> ElbowResult:
-    """Refine k in the order given and stop at the first k whose gain is under ``threshold``.
+    """Fit k in the order given and stop at the first k whose gain is under ``threshold``.
 
-    ``metric`` is ``"sse"`` or ``"rms"``. Seeds for ``window`` consecutive k
-    come from one parallel job; full-data refinement stops with the stopping
-    k, so larger k are not fitted. When nothing stops, no k is chosen.
+    ``metric`` is ``"sse"`` or ``"rms"``. The points are summarised once for
+    all fits; each k is fitted only when it is tried. When nothing stops, no k
+    is chosen.
     """
     if metric not in ("sse", "rms"):
         raise ValueError(f"unknown metric {metric!r}; use 'sse' or 'rms'")
     ks = [int(k) for k in ks]
     fits: dict[int, KMeansFit] = {}
 
+    summary = summarise(vectors)
+
     def costs():
-        # Seed a few k at a time in one parallel job; refine them in order.
-        for lo in range(0, len(ks), window):
-            part = ks[lo:lo + window]
-            starts = seed_centres(vectors, part, restarts, sample_size, seed)
-            for k in part:
-                f = refine(vectors, k, starts[k], max_iter)
-                fits[k] = f
-                yield k, (f.sse if metric == "sse" else (f.rms or 0.0))
+        for k in ks:
+            starts = find_starts(vectors, summary, [k], restarts, seed, max_iter // 2)
+            f = fits[k] = refine_many(vectors, starts, max_iter)[k]
+            yield k, (f.sse if metric == "sse" else (f.rms or 0.0))
 
     rows = []
     chosen = None
@@ -393,6 +382,6 @@ def label_points(points: DataFrame, fitted: KMeansFit, x: str = "longitude", y:
     )
     if not with_centre:
         return labelled
-    cx = F.element_at(F.array(*(F.lit(c[1]) for c in fitted.centres)), F.col(label_col) + 1)
-    cy = F.element_at(F.array(*(F.lit(c[2]) for c in fitted.centres)), F.col(label_col) + 1)
+    cx, cy = (F.element_at(F.array(*(F.lit(c[i]) for c in fitted.centres)).cast("array<double>"), F.col(label_col) + 1)
+              for i in (1, 2))
     return labelled.withColumn("centre_longitude", cx).withColumn("centre_latitude", cy)

@@ -115,16 +115,16 @@ def elbow_search_report_clusters(spark: SparkSession, folder: str, ks: Sequence[
 
 
 def kmeans_cost_curve(spark: SparkSession, folder: str, ks: Sequence[int] = tuple(range(2, 21)),
-                      max_iter: int = 40, restarts: int = 4) -> DataFrame:
+                      max_iter: int = 40) -> DataFrame:
     """Fit k-means on cleaned report locations for every k and return each fit's cost.
 
     No early stop. The input is materialised once for all fits; all k are
-    seeded in one parallel job.
+    started in one parallel job.
     """
     rows = materialise(cleaned(spark, folder).select("longitude", "latitude"), "report_points")
     points = kmeans.prepare_points(rows)
     try:
-        fits = kmeans.fit_many(points, list(ks), max_iter=max_iter, restarts=restarts)
+        fits = kmeans.fit_many(points, list(ks), max_iter=max_iter)
     finally:
         points.unpersist()
     return spark.createDataFrame(

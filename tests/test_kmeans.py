@@ -80,5 +80,36 @@ def test_fewer_distinct_points_than_k(spark):
     pts = kmeans.prepare_points(df)
     fitted = kmeans.fit(pts, 4)
     pts.unpersist()
-    assert len(fitted.centres) <= 2
+    assert len(fitted.centres) == 2
     assert fitted.sse == pytest.approx(0.0)
+
+
+def test_rare_distinct_points_get_their_centres(spark):
+    # Ten places hold one point each beside a place with all others.
+    rows = spark.range(300_000).selectExpr(
+        "double(if(id < 10, id + 1, 0)) AS longitude", "double(if(id < 10, 5 * id, 0)) AS latitude")
+    points = kmeans.prepare_points(materialise(rows, "rare"))
+    assert len(kmeans.summarise(points)) <= kmeans.SLICES ** 2
+    assert kmeans.summarise(points)["n"].sum() == 300_000
+    eleven, ten = kmeans.fit(points, 11), kmeans.fit(points, 10)
+    points.unpersist()
+    assert (len(eleven.centres), eleven.sse) == (11, 0.0)
+    # The best ten centres join the two places (0, 0), with nearly all points, and (1, 0).
+    assert len(ten.sizes) == 10
+    assert ten.sse == pytest.approx(1.0, rel=0.02)
+
+
+def test_passes_stay_within_their_limit(spark):
+    _, rows = planted(5, 50)
+    points = kmeans.prepare_points(materialise(spark.createDataFrame(rows, "longitude double, latitude double"), "few"))
+    fits = kmeans.fit_many(points, [3, 7, 13], max_iter=6)
+    points.unpersist()
+    assert all(f.iterations <= 6 and len(f.sizes) == k for k, f in fits.items())
+
+
+def test_no_points(spark):
+    none = materialise(spark.createDataFrame([], "longitude double, latitude double"), "none")
+    fitted = kmeans.fit(kmeans.prepare_points(none), 3)
+    assert (fitted.centres, fitted.n) == ([], 0)
+    assert kmeans.label_points(none, fitted).collect() == []
+    assert dict(kmeans.label_points(none, fitted).dtypes)["centre_latitude"] == "double"
