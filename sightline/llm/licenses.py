@@ -79,7 +79,8 @@ def _index_rows(templates: tuple[Template, ...], weight: dict[str, float]) -> li
         start = next(i for i in range(len(words)) if words[i: i + len(key)] == key)
         named = [(i, w) for i, w in enumerate(words) if w != ANY]
         total = sum(weight[w] for _, w in named)
-        rarest = max(named, key=lambda x: weight[x[1]])[0]
+        # Only words of the key phrase are sure to stand in a notice.
+        rarest = max(range(start, start + len(key)), key=lambda i: weight[words[i]])
         postings += [(number, w, i, weight[w] / total, int(start <= i < start + len(key)), i == rarest) for i, w in named]
     return postings
 
