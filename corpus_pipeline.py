@@ -1,7 +1,7 @@
 """Prepare a document table for training: filter, deduplicate, mix and encode.
 
 Each stage takes the documents that its predecessor kept and returns documents
-with the same columns; the last returns what the encoded documents look like.
+with the same columns; the last returns each document's token ids.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm.byte_bpe import encode_and_decode
+from sightline.llm.byte_bpe import encode_documents
 from sightline.llm.mixing import mix_documents
 from sightline.llm.near_text import near_duplicate_texts
 from sightline.llm.quality import score_quality
@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the mix with the rank file in the folder TOKENIZER_DIR."""
-    return encode_and_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
+    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
 
 
 STAGES = [

@@ -11,7 +11,6 @@ that recur are merged once.
 from __future__ import annotations
 
 import base64
-import hashlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -29,6 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _NONE = np.int64(1) << 62
 _TREE_CELLS = 1 << 19
+_DECODED_ROWS = 256
 
 
 @lru_cache(maxsize=1)
@@ -207,29 +207,47 @@ def _encoder(file_name: str) -> BytePairEncoder:
     return BytePairEncoder(read_ranks(SparkFiles.get(file_name)))
 
 
-def _batch_job(file_name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _encode_job(file_name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(file_name)
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(1)):
                 ids, ends = encoder.encode(data, offsets)
-                own = [ids[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(row, len(own)),
-                    pa.array(np.diff(ends), pa.int64()),
-                    pa.array([hashlib.sha256(i.astype("<u4").tobytes()).hexdigest() for i in own], pa.string()),
-                    pa.array([hashlib.sha256(encoder.decode(i).tobytes()).hexdigest() for i in own], pa.string()),
-                ], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                    batch.column(0).slice(row, len(ends) - 1),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())),
+                ], names=["doc_id", "ids"])
     return run
 
 
-def encode_and_decode(documents: DataFrame, ranks_path: str) -> DataFrame:
-    """Encode every whole text, decode the ids again and return digests of both.
+def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
+    """Encode every whole text: returns doc_id and ids, the text's token ids in order.
 
-    Returns doc_id, n_tokens, ids_sha256 (ids as little-endian unsigned 32-bit
-    integers) and decoded_sha256. A null text counts as empty and has no ids;
-    repeated rows give repeated results; other columns are ignored.
+    A null text counts as empty and has no ids; repeated rows give repeated
+    results; other columns are ignored.
     """
-    job = _batch_job(ship_file(documents, ranks_path))
+    job = _encode_job(ship_file(documents, ranks_path))
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        job, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        job, "doc_id long, ids array<int>")
+
+
+def _decode_job(file_name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(file_name)
+        for batch in batches:
+            for at in range(0, batch.num_rows, _DECODED_ROWS):
+                rows = batch.slice(at, _DECODED_ROWS)
+                texts = [encoder.decode(ids.values.to_numpy()).tobytes().decode("utf-8", "replace") if ids.is_valid else None
+                         for ids in rows.column(1)]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+    return run
+
+
+def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """Add to each row of doc_id and ids the text that the ids stand for.
+
+    Ids that were cut within a character give U+FFFD in its place; null ids give
+    a null text.
+    """
+    job = _decode_job(ship_file(encoded, ranks_path))
+    return encoded.select("doc_id", "ids").mapInArrow(job, "doc_id long, ids array<int>, text string")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.llm.byte_bpe import encode_and_decode
+from sightline.llm.byte_bpe import decode_documents, encode_documents
 from sightline.llm.chat import repair_conversations
 from sightline.llm.fingerprints import fingerprint_documents
 from sightline.llm.licenses import scan_licenses
@@ -68,6 +71,22 @@ def chat_turns(spark: SparkSession, folder: str) -> DataFrame:
     return repair_conversations(read_table(spark, folder, "conversations"))
 
 
+def _token_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = [row.values.to_numpy() for row in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([
+            batch.column(0),
+            pa.array([len(i) for i in ids], pa.int64()),
+            pa.array([hashlib.sha256(i.astype("<u4").tobytes()).hexdigest() for i in ids], pa.string()),
+            pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in batch.column(2)], pa.string()),
+        ], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+
 def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents encoded to byte-level BPE ids and decoded again."""
-    return encode_and_decode(read_table(spark, folder, "documents"), _tokenizer("byte_bpe_multi_50k.tiktoken"))
+    """All documents encoded to byte-level BPE ids and decoded again, as digests of both.
+
+    ``ids_sha256`` is taken of the ids as little-endian unsigned 32-bit integers.
+    """
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    decoded = decode_documents(encode_documents(read_table(spark, folder, "documents"), ranks), ranks)
+    return decoded.mapInArrow(_token_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sightline.llm import byte_bpe, chat, fingerprints, licenses, mixing, near_text, near_vectors, quality, token_files, toxicity
+import corpus_pipeline
+from sightline.llm import byte_bpe, chat, fingerprints, jobs, licenses, mixing, near_text, near_vectors, quality, token_files, toxicity
 from sightline.llm.words import text_slices
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -42,13 +43,27 @@ def by_id(df):
 def test_byte_bpe_matches_the_library_and_round_trips(documents, empty):
     tiktoken = pytest.importorskip("tiktoken")
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(RANKS), special_tokens={})
-    got = by_id(byte_bpe.encode_and_decode(documents, RANKS))
+    encoded = byte_bpe.encode_documents(documents, RANKS)
+    assert encoded.columns == ["doc_id", "ids"]
+    got = by_id(byte_bpe.decode_documents(encoded, RANKS))
     for i, text in enumerate(TEXTS):
-        ids = np.array(library.encode_ordinary(text or ""), "<u4")
-        row = got[i * 3]
-        assert (row.n_tokens, row.ids_sha256) == (len(ids), hashlib.sha256(ids.tobytes()).hexdigest())
-        assert row.decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
-    assert byte_bpe.encode_and_decode(empty, RANKS).count() == 0
+        assert (got[i * 3].ids, got[i * 3].text) == (library.encode_ordinary(text or ""), text or "")
+    assert byte_bpe.decode_documents(byte_bpe.encode_documents(empty, RANKS), RANKS).count() == 0
+
+
+def test_byte_token_digests(spark, documents, tmp_path):
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    ids = by_id(byte_bpe.encode_documents(documents, RANKS))
+    got = by_id(jobs.byte_tokens(spark, str(tmp_path)))
+    for i, text in enumerate(TEXTS):
+        own = np.array(ids[i * 3].ids, "<u4")
+        assert got[i * 3][1:] == (len(own), hashlib.sha256(own.tobytes()).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest())
+
+
+def test_pipeline_ends_in_token_ids(spark, documents, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", TOKENIZERS)
+    encoded = by_id(corpus_pipeline.encode(spark, documents, ""))
+    assert encoded[18].ids == [byte_bpe.read_ranks(RANKS)[b"one"]]
 
 
 def test_token_files_hold_what_the_library_encodes(documents, empty):
