@@ -188,6 +188,19 @@ def test_classifiers_on_held_out_rows(spark, data_dir, score, table, label):
     assert rows["score"].between(0, 1).all()
 
 
+def test_toxicity_of_a_text_ignores_its_neighbours():
+    texts = ["a calm remark", "", "awful insult here", "fine"]
+    model = toxicity.TextNetwork.start(1)
+    model.embeddings[:, 1:] *= 20
+
+    def scores(own):
+        return [x for _, data, offsets in text_slices(pa.array(own)) for x in model.score(*toxicity.word_codes(data, offsets))]
+
+    alone = [scores([text])[0] for text in texts]
+    assert scores(texts) == pytest.approx(alone, abs=1e-5)
+    assert scores(texts[::-1]) == pytest.approx(alone[::-1], abs=1e-5)
+
+
 def test_classifiers_without_labels(documents, empty, spark):
     none = spark.createDataFrame([(0, None, None)], "doc_id long, quality int, toxic int")
     for score in (quality.score_quality, toxicity.score_toxicity):
