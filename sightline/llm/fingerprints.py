@@ -13,8 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-K = 40
-S = 8
+# Any 2 * K - S - 1 bytes hold an anchor: short texts, and scripts with several bytes a character, need a short window.
+K = 12
+S = 5
 _BLOCK = 1 << 16
 
 
@@ -39,7 +40,7 @@ def _block_anchors(raw: Column, start: Column, end: Column) -> Column:
         first = F.filter(hashes, lambda h, i: (i < windows) & least(h, hashes, [i + j for j in range(1, last + 1)]))
         final = F.filter(hashes, lambda h, i: (i >= last) & least(h, hashes, [i - j for j in range(1, last + 1)]))
         place = F.lit((1 << 20) - 1)
-        return F.array_sort(F.concat(F.transform(first, lambda h: h.bitwiseAND(place)),
+        return F.sort_array(F.concat(F.transform(first, lambda h: h.bitwiseAND(place)),
                                      F.transform(final, lambda h: h.bitwiseAND(place) - last)))
 
     return F.transform(_let(marked, edges), lambda i: F.shiftleft(i + start, 32).bitwiseOR(

@@ -102,6 +102,12 @@ def test_fingerprints_of_edited_texts(spark, documents, empty):
     assert fingerprints.fingerprint_documents(empty).count() == 0
 
 
+def test_fingerprints_of_short_texts(spark):
+    texts = ["Boats leave the harbour at noon.. all week", "A second note, of other words, stands here", "漢字仮名交じり文を書く人々の会", "Кошка спит на окне"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(0 < r.near_edited < 1 for r in fingerprints.fingerprint_documents(rows, buckets=1).collect())
+
+
 def test_license_places(documents, empty):
     got = by_id(licenses.scan_licenses(documents))
     assert got[30][1:7] == (10, 2, 3, 5, "cc-by,mit", "cc-by,cc-by-nc,mit")
