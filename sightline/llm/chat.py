@@ -134,7 +134,7 @@ def repair_conversations(conversations: DataFrame, block_turns: int = BLOCK_TURN
     Returns conv_id, place (from 0, by turn, then text), role (repaired), action
     ("keep", "relabel", "merge" or "relabel and merge"), inserted (role of an
     empty turn put before this one, else null), cost, and piece: the turn's share
-    of the rendered conversation, whose last turn is left open. Null or unknown roles are open to any role at
+    of the rendered conversation, in which every turn is closed. Null or unknown roles are open to any role at
     little cost, null texts are empty, turns without a number come first, and
     repeated turns are kept and merged. Rows without a conv_id are one
     conversation. Other columns are ignored.
@@ -157,20 +157,22 @@ def repair_conversations(conversations: DataFrame, block_turns: int = BLOCK_TURN
         "chat_blocks")
     costs = blocks.select("conv_id", "block", _block_costs("turns.role").alias("costs"))
     chains = costs.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("block", "costs"))).alias("blocks"))
-    ends = chains.select("conv_id", F.explode(F.arrays_zip(
-        F.col("blocks.block").alias("block"), _block_ends("blocks.costs").alias("ends"))).alias("at")).select("conv_id", "at.*")
+    ends = chains.select("conv_id", F.array_max("blocks.block").alias("last_block"), F.explode(F.arrays_zip(
+        F.col("blocks.block").alias("block"), _block_ends("blocks.costs").alias("ends"))).alias("at")).select("conv_id", "last_block", "at.*")
     steps = F.array(*[F.struct(F.lit(STATES[after]).alias("new_role"), F.lit(cost).alias("cost"), F.lit(kind).alias("action"),
                                F.lit(gap or None).cast("string").alias("inserted"))
                       for _, _, after, cost, kind, gap in _ALL_STEPS])
     settled = (blocks.alias("b").join(ends.alias("e"), F.expr("b.conv_id <=> e.conv_id AND b.block = e.block"))
-               .select("turns", _settled("turns.role", "ends").alias("steps"))
-               .select(F.explode(F.arrays_zip("turns", "steps")).alias("at"))
-               .select("at.turns.row", "at.turns.place", steps[F.col("at.steps")].alias("step"))
-               .select("row", "place", "step.*"))
+               .select("turns", _settled("turns.role", "ends").alias("steps"),
+                       F.when(F.expr("b.block = e.last_block"), F.array_max("turns.place")).alias("last_place"))
+               .select("last_place", F.explode(F.arrays_zip("turns", "steps")).alias("at"))
+               .select("last_place", "at.turns.row", "at.turns.place", steps[F.col("at.steps")].alias("step"))
+               .select("last_place", "row", "place", "step.*"))
     close, merged = F.lit("<|end|>\n"), F.col("action").endswith("merge")
     head = F.concat(F.when(F.col("place") > 0, close).otherwise(""),
                     F.coalesce(F.concat(F.lit("<|"), "inserted", F.lit("|>\n"), close), F.lit("")),
                     F.lit("<|"), "new_role", F.lit("|>\n"))
     return turns.join(settled, "row").select(
         "conv_id", "place", F.col("new_role").alias("role"), "action", "inserted", "cost",
-        F.concat(F.when(merged, F.lit("\n")).otherwise(head), "text").alias("piece"))
+        F.concat(F.when(merged, F.lit("\n")).otherwise(head), "text",
+                 F.when(F.col("place") == F.col("last_place"), close).otherwise("")).alias("piece"))

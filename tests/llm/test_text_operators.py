@@ -184,6 +184,15 @@ def test_role_repair(spark, roles, actions, block):
     assert all(f"t{i}" in r.piece for i, r in enumerate(got))
 
 
+@pytest.mark.parametrize("block", [1, 2, 100])
+def test_every_rendered_turn_is_closed(spark, block):
+    # The turns are made up for the test.
+    rows = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 2, "assistant", "c"), (None, 0, "user", "d")]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = sorted(chat.repair_conversations(df, block).collect(), key=lambda r: (r.conv_id is None, r.place))
+    assert "".join(r.piece for r in found) == "<|user|>\na<|end|>\n<|assistant|>\nb\nc<|end|>\n<|user|>\nd<|end|>\n"
+
+
 @pytest.mark.parametrize("score, table, label", [
     (quality.score_quality, "quality", 1), (toxicity.score_toxicity, "toxic", 1)])
 def test_classifiers_on_held_out_rows(spark, data_dir, score, table, label):
