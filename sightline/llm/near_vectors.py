@@ -9,6 +9,7 @@ reach the limit are finished, and each is decided on the original values.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -83,27 +84,10 @@ def _tile_comparer(axes: np.ndarray, least: float) -> Callable[[tuple, pd.DataFr
     return run
 
 
-def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Link all vectors whose cosine, in double precision, is at least ``least``.
-
-    Returns for each row vec_id, n_links (other vectors linked directly),
-    component_id (the least vec_id that links reach, itself included) and kept
-    (whether that is its own). Vectors that are null, empty, zero or hold a null
-    or non-finite component link with nothing, and so do vectors of another
-    length than most. Equal vectors are compared once and counted as often as
-    they occur. vec_id should not repeat. Other columns are ignored.
-    """
-    rows = materialise(embeddings.select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector")), "vectors")
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = rows.filter(finite & F.exists("vector", lambda x: x != 0))
-    lengths = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    none = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if not lengths:
-        return none
-    usable = usable.filter(F.size("vector") == lengths[0].n)
+def _link_vectors(usable: DataFrame, dimensions: int, least: float, tile_rows: int) -> DataFrame:
+    """Links and components of usable vectors that all have the same length."""
     distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    axes = principal_axes(usable, lengths[0].n)
+    axes = principal_axes(usable, dimensions)
     tiles = max(1, -(-usable.count() // tile_rows))
     placed = materialise(
         distinct.repartition(tiles, "vec_id").withColumn("tile", F.spark_partition_id()), "vector_tiles")
@@ -121,6 +105,28 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9, tile_rows:
     of_vector = (placed.join(counts, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
                  .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                          F.coalesce("component", "vec_id").alias("component_id")))
-    linked = usable.join(of_vector, "vector").select(
+    return usable.join(of_vector, "vector").select(
         "vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Link all vectors whose cosine, in double precision, is at least ``least``.
+
+    Returns for each row vec_id, n_links (other vectors linked directly),
+    component_id (the least vec_id that links reach, itself included) and kept
+    (whether that is its own). Vectors that are null, empty, zero or hold a null
+    or non-finite component link with nothing; vectors of different lengths don't
+    link with each other. Equal vectors are compared once and counted as often as
+    they occur. vec_id should not repeat. Other columns are ignored.
+    """
+    rows = materialise(embeddings.select(
+        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector")), "vectors")
+    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = rows.filter(finite & F.exists("vector", lambda x: x != 0))
+    lengths = usable.groupBy(F.size("vector").alias("n")).count().orderBy("n").collect()
+    none = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    if not lengths:
+        return none
+    linked = reduce(DataFrame.union, [
+        _link_vectors(usable.filter(F.size("vector") == row.n), row.n, least, tile_rows) for row in lengths])
     return linked.union(none.join(linked.select("vec_id"), "vec_id", "left_anti"))

@@ -170,6 +170,13 @@ def test_near_vectors_match_brute_force(spark):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (*want, want[1] == i)
 
 
+def test_vectors_link_within_each_length(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 0.1]), (2, [0.0, 1.0]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.0, 0.0]), (5, [5.0])]
+    found = near_vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(tuple(r) for r in found) == [
+        (0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True), (3, 1, 3, True), (4, 1, 3, False), (5, 0, 5, True)]
+
+
 @pytest.mark.parametrize("roles, actions", [
     (["system", "user", "assistant"], ["keep"] * 3),
     (["user", "user", "assistant"], ["keep", "merge", "keep"]),
