@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightline.llm.byte_bpe import decode_documents, encode_documents
 from sightline.llm.chat import repair_conversations
@@ -16,9 +17,12 @@ from sightline.llm.licenses import scan_licenses
 from sightline.llm.mixing import mix_documents
 from sightline.llm.near_text import near_duplicate_texts
 from sightline.llm.near_vectors import near_duplicate_vectors
+from sightline.llm.phrases import mine_phrases
 from sightline.llm.quality import score_quality
+from sightline.llm.shards import slots, write_shards
 from sightline.llm.token_files import read_token_table, write_token_table
 from sightline.llm.toxicity import score_toxicity
+from sightline.llm.whitening import whiten_vectors
 from sightline.session import read_table
 
 
@@ -90,3 +94,24 @@ def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
     decoded = decode_documents(encode_documents(read_table(spark, folder, "documents"), ranks), ranks)
     return decoded.mapInArrow(_token_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two and three words whose words belong together most, for each language."""
+    return mine_phrases(read_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents in eight shards of nearly equal size, and list what the shards hold."""
+    text = F.coalesce("document.text", F.lit(""))
+    return slots(write_shards(read_table(spark, folder, "documents"), 8)).select(
+        F.col("document.doc_id").cast("long").alias("doc_id"),
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their 16 leading principal axes, with unit variance."""
+    found = whiten_vectors(read_table(spark, folder, "embeddings"), 16)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
