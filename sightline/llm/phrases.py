@@ -18,44 +18,48 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightline.llm.words import LOWER, text_slices, word_spans
+from sightline.llm.words import LOWER, mix, span_hashes, text_slices, word_spans
 from sightline.session import materialise
 
-_SLICE_BYTES = 8 << 20
-_OUTPUT_ROWS = 1 << 16
+_BUCKET_BYTES = 2 << 20
 _BREAK = np.zeros(256, bool)
 _BREAK[[*map(ord, ".,;:!?"), *range(0x0A, 0x0E)]] = True
 _APART = _BREAK.copy()
 _APART[[0x20, 0x09]] = True
+_SEPARATOR = "\n"  # a break, so no phrase holds it
 
 
-def slice_counts(langs: np.ndarray, data: np.ndarray, offsets: np.ndarray, longest: int) -> Iterator[tuple]:
-    """Count the phrases of a slice of texts: for each length, arrays of language codes, phrases and counts.
+def slice_counts(langs: np.ndarray, data: np.ndarray, offsets: np.ndarray,
+                 longest: int) -> Iterator[tuple[int, np.ndarray, pa.Array, np.ndarray, np.ndarray]]:
+    """Count the phrases of a slice of texts: for each length, arrays of language codes, phrases, hashes and counts.
 
-    ``langs`` has a small number for each text. Phrases stay within a piece of text between breaks. Length 0
-    counts all words.
+    ``langs`` has a small number for each text. Phrases stay within a piece of text between breaks and come
+    in the order of their words. Length 0 counts all words.
     """
     starts, ends, first = word_spans(data, offsets, _APART)
     if not len(starts):
         return
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     lang, count = np.unique(langs[row], return_counts=True)
-    yield 0, lang, pa.array([""] * len(lang), pa.large_string()), count
+    yield 0, lang, pa.array([""] * len(lang), pa.large_string()), np.zeros(len(lang), np.uint64), count
+
     piece = np.cumsum(_BREAK[data])[starts]
     goes_on = (row[1:] == row[:-1]) & (piece[1:] == piece[:-1])
     letters = LOWER[data[~_APART[data]]]
     borders = np.append(0, np.cumsum(ends - starts))
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(borders), pa.py_buffer(letters)).dictionary_encode()
-    # Numbers in the order of the words keep the counts sorted, which packs them well.
     order = pc.sort_indices(words.dictionary).to_numpy()
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
     found, own, count = np.unique(
         langs[row] * len(order) + rank[words.indices.to_numpy()], return_inverse=True, return_counts=True)
     vocabulary, lang = words.dictionary.take(pa.array(order[found % len(order)])), found // len(order)
-    yield 1, lang, vocabulary, count
+    _, borders, letters = vocabulary.buffers()
+    borders = np.frombuffer(borders, np.int64)[: len(vocabulary) + 1]
+    codes = span_hashes(np.frombuffer(letters, np.uint8)[: borders[-1]], borders[:-1], borders[1:])
+    yield 1, lang, vocabulary, codes, count
 
-    at, number, phrases = np.arange(len(own)), own, vocabulary
+    at, number, phrases, hashes = np.arange(len(own)), own, vocabulary, codes
     for length in range(2, longest + 1):
         last = at + length - 1
         whole = last < len(own)
@@ -68,28 +72,62 @@ def slice_counts(langs: np.ndarray, data: np.ndarray, offsets: np.ndarray, longe
         head, word = found // len(vocabulary), found % len(vocabulary)
         phrases = pc.binary_join_element_wise(
             phrases.take(pa.array(head)), vocabulary.take(pa.array(word)), pa.scalar(" ", pa.large_string()))
-        yield length, lang[word], phrases, count
-
+        hashes = mix(hashes[head]) + codes[word]
+        yield length, lang[word], phrases, hashes, count
 
-def _counter(longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    names = ["lang", "length", "phrase", "n"]
 
+def _counter(longest: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Phrase counts of each slice of texts, packed into one row for each language, length and bucket of phrases."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column(0).dictionary_encode()
             codes = langs.indices.to_numpy().astype(np.int64)
-            for row, data, offsets in text_slices(batch.column(1), _SLICE_BYTES):
-                own = codes[row: row + len(offsets) - 1]
-                for length, lang, phrases, count in slice_counts(own, data, offsets, longest):
-                    for start in range(0, len(count), _OUTPUT_ROWS):
-                        part = slice(start, start + _OUTPUT_ROWS)
-                        n = len(count[part])
-                        yield pa.RecordBatch.from_arrays([
-                            langs.dictionary.take(pa.array(lang[part])), pa.array(np.full(n, length, np.int32)),
-                            phrases.slice(start, n).cast(pa.string()), pa.array(count[part].astype(np.int64))], names=names)
+            for row, data, offsets in text_slices(batch.column(1)):
+                for length, lang, phrases, hashes, count in slice_counts(codes[row: row + len(offsets) - 1], data, offsets, longest):
+                    bucket = lang * buckets + (mix(hashes) % np.uint64(buckets)).astype(np.int64)
+                    order = np.argsort(bucket, kind="stable")
+                    filled, starts = np.unique(bucket[order], return_index=True)
+                    borders = np.append(starts, len(order))
+                    packed = pc.binary_join(
+                        pa.ListArray.from_arrays(pa.array(borders, pa.int32()), phrases.take(pa.array(order))),
+                        pa.scalar(_SEPARATOR, pa.large_string()))
+                    counts = pa.LargeBinaryArray.from_buffers(
+                        pa.large_binary(), len(filled),
+                        [None, pa.py_buffer(borders * 4), pa.py_buffer(count[order].astype(np.uint32))])
+                    yield pa.RecordBatch.from_arrays([
+                        langs.dictionary.take(pa.array(filled // buckets)), pa.array(np.full(len(filled), length, np.int32)),
+                        pa.array((filled % buckets).astype(np.int32)), packed.cast(pa.string()), counts.cast(pa.binary()),
+                    ], names=["lang", "length", "bucket", "phrases", "counts"])
+    return run
+
+
+def _merger(least: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Add up the counts of one bucket and keep those of ``least`` or more; the count of all words stays."""
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        lang, length, _ = (k.as_py() for k in key)
+        phrases = pc.split_pattern(rows["phrases"].combine_chunks(), _SEPARATOR).flatten()
+        counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint32).astype(np.int64)
+        sums = pa.table({"phrase": phrases, "n": counts}).group_by("phrase").aggregate([("n", "sum")])
+        if length:
+            sums = sums.filter(pc.greater_equal(sums["n_sum"], least))
+        return pa.table({"lang": pa.array([lang] * len(sums), pa.string()), "length": pa.array([length] * len(sums), pa.int32()),
+                         "phrase": sums["phrase"], "n": sums["n_sum"]})
     return run
 
 
+def frequent_phrases(texts: DataFrame, longest: int, least: int) -> DataFrame:
+    """All phrases of ``texts`` (lang, text) that occur at least ``least`` times: lang, length, phrase and n.
+
+    A row of length 0 for each language counts all its words. The number of buckets
+    grows with the texts, so merging one takes the same memory at any size.
+    """
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    packed = texts.mapInArrow(_counter(longest, 1 + size // _BUCKET_BYTES),
+                              "lang string, length int, bucket int, phrases string, counts binary")
+    return packed.groupBy("lang", "length", "bucket").applyInArrow(
+        _merger(least), "lang string, length int, phrase string, n long")
+
+
 def association(a: Column, left: Column, right: Column) -> Column:
     """floor(1000000 * a * a / (left * right)) in whole numbers of up to 38 digits."""
     a, left, right = (c.cast("decimal(19,0)") for c in (a, left, right))
@@ -141,10 +179,7 @@ def mine_phrases(documents: DataFrame, longest: int = 3, least: int = 10, covere
     texts = documents.select(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     # All parts of a frequent phrase are as frequent, so the rare ones can go.
-    counts = materialise(
-        texts.mapInArrow(_counter(longest), "lang string, length int, phrase string, n long")
-        .groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))
-        .filter((F.col("n") >= least) | (F.col("length") == 0)), "phrase_counts")
+    counts = materialise(frequent_phrases(texts, longest, least), "phrase_counts")
 
     shorter = counts.filter("length = 1").select(
         "lang", "phrase", F.col("n").alias("a"), *(F.array().cast("array<long>").alias(c) for c in ("lefts", "rights")))
