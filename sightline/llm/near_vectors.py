@@ -26,11 +26,17 @@ _CHUNK_ROWS = 256
 _SLACK = 1e-9
 
 
+def _unit_scale(vectors: np.ndarray) -> np.ndarray:
+    """Bring the greatest component of each row near 1 by a power of two, which keeps every cosine."""
+    _, powers = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
+    return np.ldexp(vectors, -powers)
+
+
 def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum of the outer products of the unit vectors in each batch."""
     for batch in batches:
         if batch.num_rows:
-            rows = np.stack(batch.column(0).to_numpy(zero_copy_only=False)).astype(float)
+            rows = _unit_scale(np.stack(batch.column(0).to_numpy(zero_copy_only=False)).astype(float))
             rows /= np.linalg.norm(rows, axis=1)[:, None]
             yield pa.RecordBatch.from_arrays([pa.array([(rows.T @ rows).ravel()], pa.list_(pa.float64()))], names=["sums"])
 
@@ -65,7 +71,7 @@ def _tile_comparer(axes: np.ndarray, least: float) -> Callable[[tuple, pd.DataFr
         first, second = key
         rows = rows.sort_values(["tile", "vec_id"], ignore_index=True)
         ids, weights = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
-        vectors = np.stack(rows["vector"].to_numpy()).astype(float)
+        vectors = _unit_scale(np.stack(rows["vector"].to_numpy()).astype(float))
         split = int((rows["tile"] == first).sum())
         b_from = 0 if first == second else split
         links = np.zeros(len(ids), np.int64)
@@ -89,8 +95,7 @@ def _link_vectors(usable: DataFrame, dimensions: int, least: float, tile_rows: i
     distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     axes = principal_axes(usable, dimensions)
     tiles = max(1, -(-usable.count() // tile_rows))
-    placed = materialise(
-        distinct.repartition(tiles, "vec_id").withColumn("tile", F.spark_partition_id()), "vector_tiles")
+    placed = materialise(distinct.withColumn("tile", F.pmod(F.xxhash64("vec_id"), F.lit(tiles)).cast("int")), "vector_tiles")
 
     # Each tile meets itself and every later one once.
     number = F.col("tile")
