@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,16 +29,19 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _NONE = np.int64(1) << 62
 _TREE_CELLS = 1 << 19
 _DECODED_ROWS = 256
+_SLICE_BYTES = 1 << 20
 
 
 @lru_cache(maxsize=1)
 def _character_classes() -> np.ndarray:
-    """The class that the split pattern sees in each code point."""
+    """The class that the split pattern sees in each code point, by the Unicode tables of the public library."""
     classes = np.full(0x110000, _OTHER, np.uint8)
     points = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\p{White_Space}+")):
-        for run in regex.findall(pattern, points):
-            classes[[ord(c) for c in run]] = kind
+    for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_SPACE, r"\s")):
+        # With single bytes as tokens, what the pattern matches is all that remains of a text.
+        matcher = tiktoken.Encoding("classes", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+        found = bytes(matcher.encode_ordinary(points)).decode("utf-8")
+        classes[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
     return classes
 
 
@@ -73,16 +76,26 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return at[starts]
 
 
-class BytePairEncoder:
-    """Encoder and decoder for one rank file."""
+class TokenBytes:
+    """The bytes of all tokens of a rank file, which is what decoding needs."""
 
     def __init__(self, ranks: dict[bytes, int]):
         tokens = {rank: token for token, rank in ranks.items()}
-        self._token_sizes = np.array([len(tokens.get(i, b"")) for i in range(max(tokens) + 1)], np.int64)
-        self._token_starts = np.cumsum(self._token_sizes) - self._token_sizes
-        self._token_bytes = np.frombuffer(b"".join(tokens[i] for i in sorted(tokens)), np.uint8)
+        self.sizes = np.array([len(tokens.get(i, b"")) for i in range(max(tokens) + 1)], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(tokens[i] for i in sorted(tokens)), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes that ids stand for."""
+        return self.data[runs(self.starts[ids], self.sizes[ids])]
+
+
+class BytePairEncoder:
+    """Encoder for one rank file."""
+
+    def __init__(self, ranks: dict[bytes, int]):
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        self._bits = np.int64(max(tokens).bit_length())
+        self._bits = np.int64(max(ranks.values()).bit_length())
         pairs = {
             (ranks[token[:cut]] << int(self._bits)) | ranks[token[cut:]]: rank
             for token, rank in ranks.items()
@@ -92,9 +105,8 @@ class BytePairEncoder:
         self._pair_keys = np.array(sorted(pairs), np.int64)
         self._pair_ranks = np.array([pairs[k] for k in self._pair_keys.tolist()], np.int64)
         # A piece that is a token as a whole gets that id without merging.
-        ids = np.array(sorted(tokens), np.int64)
-        starts = self._token_starts[ids]
-        self._whole = span_hashes(self._token_bytes, starts, starts + self._token_sizes[ids]), ids
+        ids, tokens = np.array(sorted(ranks.values()), np.int64), TokenBytes(ranks)
+        self._whole = span_hashes(tokens.data, tokens.starts[ids], tokens.starts[ids] + tokens.sizes[ids]), ids
         self._store = IdStore()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,10 +122,6 @@ class BytePairEncoder:
         ids, sizes = self._store.ids_of(keys, inverse)
         return ids, np.append(0, np.cumsum(sizes))[np.searchsorted(starts, offsets)]
 
-    def decode(self, ids: np.ndarray) -> np.ndarray:
-        """The bytes that ids stand for."""
-        return self._token_bytes[runs(self._token_starts[ids], self._token_sizes[ids])]
-
     def _encode_pieces(self, data: np.ndarray, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         """Encode new pieces and store their ids."""
         order = np.argsort(self._whole[0])
@@ -207,11 +215,17 @@ def _encoder(file_name: str) -> BytePairEncoder:
     return BytePairEncoder(read_ranks(SparkFiles.get(file_name)))
 
 
-def _encode_job(file_name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+@lru_cache(maxsize=2)
+def _decoder(file_name: str) -> TokenBytes:
+    return TokenBytes(read_ranks(SparkFiles.get(file_name)))
+
+
+def encode_job(file_name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Batches of doc_id and text to doc_id and ids, with a shipped rank file."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(file_name)
         for batch in batches:
-            for row, data, offsets in text_slices(batch.column(1)):
+            for row, data, offsets in text_slices(batch.column(1), _SLICE_BYTES):
                 ids, ends = encoder.encode(data, offsets)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(row, len(ends) - 1),
@@ -226,18 +240,19 @@ def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
     A null text counts as empty and has no ids; repeated rows give repeated
     results; other columns are ignored.
     """
-    job = _encode_job(ship_file(documents, ranks_path))
+    job = encode_job(ship_file(documents, ranks_path))
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         job, "doc_id long, ids array<int>")
 
 
-def _decode_job(file_name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def decode_job(file_name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Add the text to batches of doc_id and ids, with a shipped rank file."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(file_name)
+        tokens = _decoder(file_name)
         for batch in batches:
             for at in range(0, batch.num_rows, _DECODED_ROWS):
                 rows = batch.slice(at, _DECODED_ROWS)
-                texts = [encoder.decode(ids.values.to_numpy()).tobytes().decode("utf-8", "replace") if ids.is_valid else None
+                texts = [tokens.decode(ids.values.to_numpy()).tobytes().decode("utf-8", "replace") if ids.is_valid else None
                          for ids in rows.column(1)]
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
     return run
@@ -249,5 +264,5 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     Ids that were cut within a character give U+FFFD in its place; null ids give
     a null text.
     """
-    job = _decode_job(ship_file(encoded, ranks_path))
+    job = decode_job(ship_file(encoded, ranks_path))
     return encoded.select("doc_id", "ids").mapInArrow(job, "doc_id long, ids array<int>, text string")

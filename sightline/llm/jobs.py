@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm.byte_bpe import decode_documents, encode_documents
+from sightline.llm.byte_bpe import decode_job, encode_job, ship_file
 from sightline.llm.chat import repair_conversations
 from sightline.llm.fingerprints import fingerprint_documents
 from sightline.llm.licenses import scan_licenses
@@ -91,9 +91,13 @@ def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
     ``ids_sha256`` is taken of the ids as little-endian unsigned 32-bit integers.
     """
-    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    decoded = decode_documents(encode_documents(read_table(spark, folder, "documents"), ranks), ranks)
-    return decoded.mapInArrow(_token_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    documents = read_table(spark, folder, "documents")
+    ranks = ship_file(documents, _tokenizer("byte_bpe_multi_50k.tiktoken"))
+    encode, decode = encode_job(ranks), decode_job(ranks)
+    # One worker takes all three steps, so a task holds one copy of the tables.
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        lambda batches: _token_digests(decode(encode(batches))),
+        "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def phrases(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,10 +41,10 @@ def _power_table(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, grown on demand."""
     table = _powers.get(base)
     if table is None or len(table) < n:
-        table = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+        table = np.full(1 << max(n, 1).bit_length(), base, np.uint64)
         table[0] = 1
         np.multiply.accumulate(table, out=table)
-        if n <= SLICE_BYTES + 1:
+        if n <= SLICE_BYTES + 1:  # a longer text's table isn't kept
             _powers[base] = table
     return table
 
