@@ -30,6 +30,7 @@ LOW_BITS = 2
 LEAST_ESTIMATE = 0.5
 TILE_TEXTS = 1000
 TILE_SHINGLES = 1_000_000
+MOST_BITS = 1 << 26
 _FREQUENT = 16
 
 _MULTIPLIERS = mix(np.arange(1, ROWS * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -148,6 +149,29 @@ def _any_bit(a: Column, b: Column, word: int, words: int) -> Column:
     return found
 
 
+def texts_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose doc_id is in ``ids``, and a few others, without a shuffle of texts.
+
+    A bitmap of hashed ids with 16 or more bits for each, up to ``MOST_BITS`` in all,
+    goes to every task; beyond that size it lets more of the others through. Only
+    ids pass through Python.
+    """
+    bits = 1 << min(max(16 * ids.count(), 64).bit_length(), MOST_BITS.bit_length() - 1)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    words = ids.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, CAST(pmod(xxhash64(doc_id), 64L) AS INT))").alias("bit"))
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    table = np.zeros(bits >> 6, np.int64)
+    table[found["word"]] = found["bits"]
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def present(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return texts.filter(present(place))
+
+
 def _confirmed(pairs: DataFrame, prints: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are at least ``percent`` % alike."""
     bits = prints.select("doc_id", "low_bits", "n_shingles")
@@ -157,8 +181,8 @@ def _confirmed(pairs: DataFrame, prints: DataFrame, texts: DataFrame, size: int,
         .filter((estimate(F.col("x"), F.col("y")) >= LEAST_ESTIMATE)
                 & (100 * F.least("n", "m") >= percent * F.greatest("n", "m")))
         .select("a", "b"), "near_text_pairs")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialise(texts.join(wanted, "doc_id", "left_semi").mapInArrow(
+    wanted = materialise(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near_text_wanted")
+    sets = materialise(texts_among(texts, wanted).join(wanted, "doc_id", "left_semi").mapInArrow(
         _set_reader(size), "doc_id long, shingles array<long>"), "near_text_sets")
     common = F.size(F.array_intersect("p", "q"))
     return (likely.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("q")), "b")
@@ -202,8 +226,9 @@ def near_duplicate_texts(documents: DataFrame, shingle_words: int = 5, percent:
         F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.min("part").alias("least"), F.max("part").alias("most"))
         .filter("n > 2 AND least != most")
         .select("cluster", F.greatest(F.ceil(F.col("n") / TILE_TEXTS), F.ceil(F.col("size") / TILE_SHINGLES)).cast("int").alias("tiles")))
-    members = labelled.join(open_clusters, "cluster").withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles").cast("int"))
-    sets = texts.join(members.select("doc_id", "cluster", "tile", "tiles"), "doc_id").select(
+    members = materialise(labelled.join(open_clusters, "cluster").select(
+        "doc_id", "cluster", F.pmod(F.xxhash64("doc_id"), "tiles").cast("int").alias("tile"), "tiles"), "near_text_members")
+    sets = texts_among(texts, members).join(members, "doc_id").select(
         "doc_id", "text", "cluster", "tile", "tiles").mapInArrow(
         _set_reader(shingle_words), "doc_id long, shingles array<long>, cluster long, tile int, tiles int")
     meetings = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: F.struct(
