@@ -18,10 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightline.llm.words import LOWER, mix, span_hashes, text_slices, word_spans
+from sightline.llm.words import LOWER, span_hashes, text_slices, word_spans
 from sightline.session import materialise
 
-_BUCKET_BYTES = 2 << 20
+_BUCKET_BYTES = 16 << 20
+_FAN_BITS = 8  # buckets part in 2**8 at each pass
+_PACKED = "lang string, length int, bucket long, phrases string, counts binary"
 _BREAK = np.zeros(256, bool)
 _BREAK[[*map(ord, ".,;:!?"), *range(0x0A, 0x0E)]] = True
 _APART = _BREAK.copy()
@@ -30,8 +32,8 @@ _SEPARATOR = "\n"  # a break, so no phrase holds it
 
 
 def slice_counts(langs: np.ndarray, data: np.ndarray, offsets: np.ndarray,
-                 longest: int) -> Iterator[tuple[int, np.ndarray, pa.Array, np.ndarray, np.ndarray]]:
-    """Count the phrases of a slice of texts: for each length, arrays of language codes, phrases, hashes and counts.
+                 longest: int) -> Iterator[tuple[int, np.ndarray, pa.Array, np.ndarray]]:
+    """Count the phrases of a slice of texts: for each length, arrays of language codes, phrases and counts.
 
     ``langs`` has a small number for each text. Phrases stay within a piece of text between breaks and come
     in the order of their words. Length 0 counts all words.
@@ -41,7 +43,7 @@ def slice_counts(langs: np.ndarray, data: np.ndarray, offsets: np.ndarray,
         return
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     lang, count = np.unique(langs[row], return_counts=True)
-    yield 0, lang, pa.array([""] * len(lang), pa.large_string()), np.zeros(len(lang), np.uint64), count
+    yield 0, lang, pa.array([""] * len(lang), pa.large_string()), count
 
     piece = np.cumsum(_BREAK[data])[starts]
     goes_on = (row[1:] == row[:-1]) & (piece[1:] == piece[:-1])
@@ -54,12 +56,9 @@ def slice_counts(langs: np.ndarray, data: np.ndarray, offsets: np.ndarray,
     found, own, count = np.unique(
         langs[row] * len(order) + rank[words.indices.to_numpy()], return_inverse=True, return_counts=True)
     vocabulary, lang = words.dictionary.take(pa.array(order[found % len(order)])), found // len(order)
-    _, borders, letters = vocabulary.buffers()
-    borders = np.frombuffer(borders, np.int64)[: len(vocabulary) + 1]
-    codes = span_hashes(np.frombuffer(letters, np.uint8)[: borders[-1]], borders[:-1], borders[1:])
-    yield 1, lang, vocabulary, codes, count
+    yield 1, lang, vocabulary, count
 
-    at, number, phrases, hashes = np.arange(len(own)), own, vocabulary, codes
+    at, number, phrases = np.arange(len(own)), own, vocabulary
     for length in range(2, longest + 1):
         last = at + length - 1
         whole = last < len(own)
@@ -72,60 +71,96 @@ def slice_counts(langs: np.ndarray, data: np.ndarray, offsets: np.ndarray,
         head, word = found // len(vocabulary), found % len(vocabulary)
         phrases = pc.binary_join_element_wise(
             phrases.take(pa.array(head)), vocabulary.take(pa.array(word)), pa.scalar(" ", pa.large_string()))
-        hashes = mix(hashes[head]) + codes[word]
-        yield length, lang[word], phrases, hashes, count
-
-
-def _counter(longest: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Phrase counts of each slice of texts, packed into one row for each language, length and bucket of phrases."""
+        yield length, lang[word], phrases, count
+
+
+def _packed(langs: pa.Array, lang: np.ndarray, length: int, bucket: int, phrases: pa.Array, count: np.ndarray,
+            step: int) -> pa.RecordBatch:
+    """Pack counted phrases into one row for each language and part of ``bucket``, by the next bits of their hash."""
+    _, borders, letters = phrases.buffers()
+    borders = np.frombuffer(borders, np.int64)[: len(phrases) + 1]
+    letters = np.frombuffer(letters, np.uint8) if letters is not None else np.zeros(0, np.uint8)
+    hashes = span_hashes(letters[: borders[-1]], borders[:-1], borders[1:])
+    fan = 1 << _FAN_BITS
+    part = lang * fan + ((hashes >> np.uint64(step * _FAN_BITS)) & np.uint64(fan - 1)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    filled, starts = np.unique(part[order], return_index=True)
+    runs = np.append(starts, len(order))
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(runs, pa.int32()), phrases.take(pa.array(order))),
+                            pa.scalar(_SEPARATOR, pa.large_string()))
+    counts = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(filled), [None, pa.py_buffer(runs * 8), pa.py_buffer(count[order].astype(np.int64))])
+    return pa.RecordBatch.from_arrays([
+        langs.take(pa.array(filled // fan)), pa.array(np.full(len(filled), length, np.int32)),
+        pa.array(bucket * fan + filled % fan), joined.cast(pa.string()), counts.cast(pa.binary()),
+    ], names=["lang", "length", "bucket", "phrases", "counts"])
+
+
+def _merged(phrases: pa.Array, counts: list[bytes]) -> pa.Table:
+    """Unpack rows of one bucket and add up the counts of equal phrases."""
+    single = pc.split_pattern(phrases.cast(pa.large_string()), _SEPARATOR).flatten()
+    return pa.table({"phrase": single, "n": np.frombuffer(b"".join(counts), np.int64)}).group_by("phrase").aggregate([("n", "sum")])
+
+
+def _counter(longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column(0).dictionary_encode()
             codes = langs.indices.to_numpy().astype(np.int64)
             for row, data, offsets in text_slices(batch.column(1)):
-                for length, lang, phrases, hashes, count in slice_counts(codes[row: row + len(offsets) - 1], data, offsets, longest):
-                    bucket = lang * buckets + (mix(hashes) % np.uint64(buckets)).astype(np.int64)
-                    order = np.argsort(bucket, kind="stable")
-                    filled, starts = np.unique(bucket[order], return_index=True)
-                    borders = np.append(starts, len(order))
-                    packed = pc.binary_join(
-                        pa.ListArray.from_arrays(pa.array(borders, pa.int32()), phrases.take(pa.array(order))),
-                        pa.scalar(_SEPARATOR, pa.large_string()))
-                    counts = pa.LargeBinaryArray.from_buffers(
-                        pa.large_binary(), len(filled),
-                        [None, pa.py_buffer(borders * 4), pa.py_buffer(count[order].astype(np.uint32))])
-                    yield pa.RecordBatch.from_arrays([
-                        langs.dictionary.take(pa.array(filled // buckets)), pa.array(np.full(len(filled), length, np.int32)),
-                        pa.array((filled % buckets).astype(np.int32)), packed.cast(pa.string()), counts.cast(pa.binary()),
-                    ], names=["lang", "length", "bucket", "phrases", "counts"])
+                for length, lang, phrases, count in slice_counts(codes[row: row + len(offsets) - 1], data, offsets, longest):
+                    yield _packed(langs.dictionary, lang, length, 0, phrases, count, 0)
+    return run
+
+
+def _splitter(step: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Merge rows of a bucket that stand together, a bounded part at a time, and split it further."""
+    def split(key: tuple, phrases: list[str], counts: list[bytes]) -> pa.RecordBatch:
+        sums = _merged(pa.array(phrases, pa.large_string()), counts).combine_chunks()
+        return _packed(pa.array([key[0]]), np.zeros(len(sums), np.int64), key[1], key[2],
+                       sums["phrase"].chunk(0), sums["n_sum"].to_numpy(), step)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, phrases, counts, size = None, [], [], 0
+        for batch in batches:
+            for *own, text, count in zip(*(c.to_pylist() for c in batch.columns)):
+                if phrases and (own != key or size > _BUCKET_BYTES):
+                    yield split(key, phrases, counts)
+                    phrases, counts, size = [], [], 0
+                key, size = own, size + len(text) + len(count)
+                phrases.append(text)
+                counts.append(count)
+        if phrases:
+            yield split(key, phrases, counts)
     return run
 
 
-def _merger(least: int) -> Callable[[tuple, pa.Table], pa.Table]:
-    """Add up the counts of one bucket and keep those of ``least`` or more; the count of all words stays."""
+def _frequent(least: int) -> Callable[[tuple, pa.Table], pa.Table]:
     def run(key: tuple, rows: pa.Table) -> pa.Table:
         lang, length, _ = (k.as_py() for k in key)
-        phrases = pc.split_pattern(rows["phrases"].combine_chunks(), _SEPARATOR).flatten()
-        counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint32).astype(np.int64)
-        sums = pa.table({"phrase": phrases, "n": counts}).group_by("phrase").aggregate([("n", "sum")])
+        sums = _merged(rows["phrases"].combine_chunks(), rows["counts"].to_pylist())
         if length:
             sums = sums.filter(pc.greater_equal(sums["n_sum"], least))
         return pa.table({"lang": pa.array([lang] * len(sums), pa.string()), "length": pa.array([length] * len(sums), pa.int32()),
-                         "phrase": sums["phrase"], "n": sums["n_sum"]})
+                         "phrase": sums["phrase"].cast(pa.string()), "n": sums["n_sum"]})
     return run
 
 
-def frequent_phrases(texts: DataFrame, longest: int, least: int) -> DataFrame:
+def frequent_phrases(texts: DataFrame, longest: int, least: int, bucket_bytes: int = _BUCKET_BYTES) -> DataFrame:
     """All phrases of ``texts`` (lang, text) that occur at least ``least`` times: lang, length, phrase and n.
 
-    A row of length 0 for each language counts all its words. The number of buckets
-    grows with the texts, so merging one takes the same memory at any size.
+    A row of length 0 for each language counts all its words. Phrases are parted
+    into 256 buckets, and each of those again until a bucket holds the phrases of
+    about ``bucket_bytes`` of text. So a task's memory and the rows for each byte
+    of text stay the same at any size.
     """
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    packed = texts.mapInArrow(_counter(longest, 1 + size // _BUCKET_BYTES),
-                              "lang string, length int, bucket int, phrases string, counts binary")
-    return packed.groupBy("lang", "length", "bucket").applyInArrow(
-        _merger(least), "lang string, length int, phrase string, n long")
+    keys = ["lang", "length", "bucket"]
+    packed, step = texts.mapInArrow(_counter(longest), _PACKED), 1
+    while size >> (step * _FAN_BITS) > bucket_bytes:
+        packed = packed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_splitter(step), _PACKED)
+        step += 1
+    return packed.groupBy(*keys).applyInArrow(_frequent(least), "lang string, length int, phrase string, n long")
 
 
 def association(a: Column, left: Column, right: Column) -> Column:
