@@ -41,8 +41,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix does: not at all, once or twice."""
-    taken = mix_documents(docs).filter("copies > 0").select("doc_id", F.sequence(F.lit(1), F.col("copies")).alias("copy"))
-    return docs.join(taken, "doc_id").withColumn("copy", F.explode("copy")).select(docs.columns)
+    taken = mix_documents(docs).filter("copies > 0").select("doc_id", "copies")
+    rows = docs.select("doc_id", F.struct("*").alias("document")).join(taken, "doc_id")
+    return rows.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +61,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder, each written before the next reads it."""
+    """Apply all stages to the documents of a folder, each written before the next reads it.
+
+    Null texts count as empty ones and are judged like any other text. Rows that
+    repeat a doc_id share one fate. Columns of any name pass through all stages
+    but the last, which returns doc_id and ids. Without documents the result is
+    empty.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir), f"corpus_{name}")
