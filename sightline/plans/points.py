@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.operators.cleaning import coerce_column
-from sightline.sources import tables
+from sightline.operators.profiles import column_profile
+from sightline.sources import csv, tables
 
 COERCE_POINT_COLUMNS_SQL = r"""
 WITH t AS (SELECT *, trim(datetime) AS dt FROM geo_points),
@@ -47,3 +48,11 @@ def coerce_point_columns(spark: SparkSession, folder: str) -> DataFrame:
     return pts.select(
         "point_id", pts["datetime"].alias("ts"), "shape", "duration", "latitude", "longitude"
     )
+
+
+def profile_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Profile a point extract in CSV before it is used: the type each column allows, and what is missing.
+
+    See :func:`sightline.operators.profiles.column_profile` for the columns.
+    """
+    return column_profile(csv.read_csv_text(spark, path))

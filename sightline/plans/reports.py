@@ -17,7 +17,7 @@ from sightline.functions import parse
 from sightline.operators import cleaning, ordering, versions
 from sightline.plans._sql import CLEAN_CTE, GAPS_CTE, TAGGED_FEED_CTE
 from sightline.session import fresh_path, materialise
-from sightline.sources import tables
+from sightline.sources import csv, tables
 
 REPORT_COLUMNS = ("report_id", "ts", "state", "shape", "duration", "latitude", "longitude")
 GAP_COLUMNS = (*REPORT_COLUMNS, "row_index", "gap_minutes")
@@ -56,6 +56,19 @@ def clean_report_feed(spark: SparkSession, folder: str, out_dir: str | None = No
     return _write(rows, "clean_report_feed", out_dir)
 
 
+def import_csv_reports(spark: SparkSession, path: str | Sequence[str], out_dir: str | None = None) -> DataFrame:
+    """Clean report deliveries that come as CSV files and write them sorted by time.
+
+    ``path`` names files or folders. Columns are bound by each file's own header,
+    so deliveries may order them as they like and add others; a file without a
+    needed column fails the job. Cleaning is that of :func:`clean_report_feed`. A
+    ``report_id`` that is not a whole number fails the job too.
+    """
+    feed = csv.read_csv_files(spark, path, ("report_id", *tables.REPORT_TEXT_COLUMNS))
+    rows = cleaning.clean_reports(feed.withColumn("report_id", F.col("report_id").cast("long")))
+    return _write(rows.orderBy("ts", "report_id"), "import_csv_reports", out_dir)
+
+
 CLEAN_REJECTS_BY_REASON_SQL = f"""
 WITH {TAGGED_FEED_CTE}
 SELECT reject_reason AS reason, count(*)::BIGINT AS n FROM tagged
