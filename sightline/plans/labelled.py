@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from sightline.functions import parse
 from sightline.operators import classify, features
+from sightline.operators.ordering import sequence_by_time
 from sightline.plans._sql import LABELED_CTE
+from sightline.plans.points import coerce_point_columns
 from sightline.plans.reports import gaps_frame
 from sightline.session import fresh_path, materialise
 from sightline.sources import csv, tables
@@ -185,6 +187,31 @@ class ClusterClassifier:
         return PipelineModel(stages=[*self.features.stages, *self.network.stages])
 
 
+@dataclass
+class SavedClassifier:
+    """The two halves of a saved classifier: feature stages with their shape index and deviations, and the network."""
+
+    features: PipelineModel
+    network: PipelineModel
+
+    @classmethod
+    def load(cls, path: str) -> SavedClassifier:
+        """Load what :meth:`ClusterClassifier.pipeline` saved; nothing is fitted."""
+        stages = PipelineModel.load(path).stages
+        return cls(PipelineModel(stages[:-1]), PipelineModel(stages[-1:]))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``shape_index, duration_scaled, gap_scaled`` and ``prediction`` to rows of shape, duration and gap_minutes.
+
+        The index and the prediction of a shape that training did not see are NULL.
+        """
+        scored = classify.predict(self.network, self.features.transform(rows).drop("shape_index"))
+        known = F.col("shape_index") < features.unknown_shape_index(self.features)
+        return features.feature_columns(scored).withColumns(
+            {c: F.when(known, F.col(c)) for c in ("prediction", "shape_index")}
+        ).select(*rows.columns, "shape_index", "duration_scaled", "gap_scaled", "prediction")
+
+
 def fit_cluster_classifier(spark: SparkSession, folder: str, k: int = 10,
                            hidden_sizes: Sequence[int] | None = None, folds: int = 5,
                            tol: float = 0.1, max_iter: int = 100, block_size: int = 128,
@@ -213,6 +240,14 @@ def fit_cluster_classifier(spark: SparkSession, folder: str, k: int = 10,
     )
 
 
+def save_cluster_classifier(spark: SparkSession, folder: str, path: str | None = None, k: int = 10,
+                            tol: float = 0.1) -> str:
+    """Train the cluster classifier and save it with its shape index and deviations; returns its path."""
+    path = path or fresh_path(spark, "saved_classifier")
+    fit_cluster_classifier(spark, folder, k, tol=tol).pipeline().write().save(path)
+    return path
+
+
 def train_cluster_classifier(spark: SparkSession, folder: str, k: int = 10, tol: float = 0.1,
                              hidden_sizes: Sequence[int] | None = None,
                              out_dir: str | None = None) -> DataFrame:
@@ -259,14 +294,16 @@ def tune_classifier_hidden_size(spark: SparkSession, folder: str,
     )
 
 
-def score_feature_rows(spark: SparkSession, folder: str, k: int = 10, tol: float = 0.1) -> DataFrame:
+def score_feature_rows(spark: SparkSession, folder: str, k: int = 10, tol: float = 0.1,
+                       model_path: str | None = None) -> DataFrame:
     """Predict the cluster of rows already in feature space with the trained network.
 
     ``col1, col2, col3`` are the shape index, scaled duration and scaled gap;
     they are not re-indexed or re-scaled. A row with a NULL or NaN feature gets
-    a NULL prediction.
+    a NULL prediction. With ``model_path`` the classifier saved there is used,
+    else one is trained and saved first.
     """
-    fitted = fit_cluster_classifier(spark, folder, k, tol=tol)
+    model = SavedClassifier.load(model_path or save_cluster_classifier(spark, folder, k=k, tol=tol))
     rows = tables.score_rows(spark, folder)
     cols = ["col1", "col2", "col3"]
     assembled = VectorAssembler(
@@ -275,25 +312,57 @@ def score_feature_rows(spark: SparkSession, folder: str, k: int = 10, tol: float
     complete = F.lit(True)
     for c in cols:
         complete = complete & F.col(c).isNotNull() & ~F.isnan(c)
-    scored = classify.predict(fitted.network, assembled)
+    scored = classify.predict(model.network, assembled)
     return scored.select(
         "request_id", F.when(complete, F.col("prediction")).cast("int").alias("prediction")
     )
 
 
-def predict_report_clusters(spark: SparkSession, folder: str, k: int = 10, tol: float = 0.1) -> DataFrame:
+def predict_report_clusters(spark: SparkSession, folder: str, k: int = 10, tol: float = 0.1,
+                            model_path: str | None = None) -> DataFrame:
     """Predict the cluster of every cleaned report from shape, duration and gap.
 
     Uses the classifier trained on labelled reports, with its fitted shape
-    index and deviations. A shape never seen in training gets a NULL
-    prediction.
+    index and deviations: the one saved at ``model_path``, or one that is trained
+    and saved first. A shape never seen in training gets a NULL prediction.
     """
-    fitted = fit_cluster_classifier(spark, folder, k, tol=tol)
-    unknown = features.unknown_shape_index(fitted.features)
+    model = SavedClassifier.load(model_path or save_cluster_classifier(spark, folder, k=k, tol=tol))
     rows = gaps_frame(spark, folder).select("report_id", "row_index", "shape", "duration", "gap_minutes")
-    featured = fitted.features.transform(rows)
-    scored = classify.predict(fitted.network, featured)
-    return scored.select(
-        "report_id", "row_index",
-        F.when(F.col("shape_index") < F.lit(unknown), F.col("prediction")).cast("int").alias("prediction"),
-    )
+    return model.predict(rows).select("report_id", "row_index", "prediction")
+
+
+def score_points_with_saved_classifier(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Predict the cluster of raw points with a classifier that was trained and saved before.
+
+    Complete points (no zero duration or latitude) are put in the order of time and
+    ``point_id``, which gives each its gap. Scoring loads the classifier and fits
+    nothing; only without ``model_path`` is one trained and saved first.
+    """
+    model = SavedClassifier.load(model_path or save_cluster_classifier(spark, folder))
+    rows = coerce_point_columns(spark, folder)
+    complete = (F.col("duration") != 0) & (F.col("latitude") != 0) & F.col("shape").isNotNull() & F.col("ts").isNotNull()
+    for column in ("duration", "latitude", "longitude"):
+        complete = complete & F.col(column).isNotNull() & ~F.isnan(column)
+    ordered = sequence_by_time(rows.filter(complete), "ts", ("point_id",))
+    return model.predict(ordered.select("point_id", "shape", "duration", "gap_minutes")).select(
+        "point_id", "shape_index", "duration_scaled", "gap_scaled", "prediction")
+
+
+def classifier_quality_by_cluster(spark: SparkSession, folder: str, k: int = 10, model_path: str | None = None) -> DataFrame:
+    """Precision and recall of a saved classifier for each cluster, on the hold-out rows.
+
+    One row for each of the ``k`` clusters and for any other label that hold-out
+    rows carry: ``n`` rows have that label, ``predicted`` that prediction and
+    ``correct`` both. Precision and recall are NULL where nothing was predicted
+    or labelled.
+    """
+    model = SavedClassifier.load(model_path or save_cluster_classifier(spark, folder, k=k))
+    rows = features.training_rows(tables.labeled_reports(spark, folder)).filter(~classify.is_train(F.col("row_id")))
+    pairs = model.predict(rows).groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(0).cast("long")
+    hit = F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0)
+    every = spark.range(k).select(F.col("id").cast("int").alias("label"), *(none.alias(c) for c in ("n", "predicted", "correct")))
+    counted = every.union(pairs.select("label", "n", none, hit)).union(pairs.select("prediction", none, "n", none))
+    return counted.groupBy("label").agg(
+        *(F.sum(c).alias(c) for c in ("n", "predicted", "correct"))
+    ).withColumns({"precision": F.try_divide("correct", "predicted"), "recall": F.try_divide("correct", "n")})
