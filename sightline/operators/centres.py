@@ -9,13 +9,16 @@ joined against the centres, so assignment is a narrow map at any scale.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sightline.functions.geometry import Centre, squared_distance, with_nearest
+from sightline.session import materialise
 
 # Most centres one model may have before assignment refuses to embed them.
 MAX_CENTRES = 10_000
@@ -192,3 +195,59 @@ def model_costs(
         .withColumn("mse", F.when(F.col("n") > 0, F.col("sse") / F.col("n")))
         .withColumn("rms", F.sqrt("mse"))
     )
+
+
+def _silhouette_sums(clusters: dict[int, pd.DataFrame]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Per model, the sum of the scores of a task's points, for ``mapInPandas``.
+
+    The mean squared distance of a point to all points of a cluster is its squared
+    distance to their mean plus their own mean squared distance to it.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = dict.fromkeys(clusters, 0.0)
+        for batch in batches:
+            x, y = batch["x"].to_numpy()[:, None], batch["y"].to_numpy()[:, None]
+            row = np.arange(len(batch))
+            for model, own in clusters.items():
+                n, cx, cy, spread = (own[c].to_numpy(float) for c in ("n", "cx", "cy", "spread"))
+                apart = (x - cx) ** 2 + (y - cy) ** 2 + spread
+                at = np.searchsorted(own["label"].to_numpy(), batch[f"l{model}"].to_numpy())
+                inner = apart[row, at] * n[at] / np.maximum(n[at] - 1, 1)
+                apart[row, at] = np.inf
+                outer = apart.min(axis=1)
+                most = np.maximum(inner, outer)
+                scored = (n[at] > 1) & (most > 0)
+                sums[model] += float(((outer - inner)[scored] / most[scored]).sum())
+        yield pd.DataFrame({"model_id": list(sums), "score": list(sums.values())})
+    return run
+
+
+def silhouettes(points: DataFrame, models: Iterable[tuple[int, Sequence[Centre]]], x: str = "longitude",
+                y: str = "latitude") -> DataFrame:
+    """How well each centre set separates the same points: ``model_id, k_used, n, silhouette``.
+
+    Points belong to their nearest centre. A point compares the mean squared
+    distance to the others of its cluster with that to the nearest other cluster;
+    the silhouette is the mean of these scores, from -1 to 1. Alone in its cluster
+    a point scores 0. With fewer than two clusters in use the silhouette is NULL.
+    Every point counts, yet none is compared with another: sizes, means and
+    variances of the clusters are enough.
+    """
+    models = list(models)
+    labelled = points.select(F.col(x).alias("x"), F.col(y).alias("y"))
+    for model, centres in models:
+        labelled = with_nearest(labelled, "x", "y", centres, f"l{model}", "_distance").drop("_distance")
+    labelled = materialise(labelled, "silhouette_points")
+    labels = F.inline(F.array(*(F.struct(F.lit(m).alias("model_id"), F.col(f"l{m}").alias("label")) for m, _ in models)))
+    stats = (labelled.select("x", "y", labels).groupBy("model_id", "label")
+             .agg(F.count("*").alias("n"), F.avg("x").alias("cx"), F.avg("y").alias("cy"),
+                  (F.var_pop("x") + F.var_pop("y")).alias("spread")).orderBy("model_id", "label").toPandas())
+    clusters = {m: own for m, own in stats.groupby("model_id") if len(own) > 1}
+    scores = {r.model_id: r.score for r in labelled.mapInPandas(_silhouette_sums(clusters), "model_id int, score double")
+              .groupBy("model_id").agg(F.sum("score").alias("score")).collect()} if clusters else {}
+    rows = []
+    for model, _ in models:
+        own = stats[stats["model_id"] == model]
+        n = int(own["n"].sum())
+        rows.append((model, len(own), n, scores[model] / n if model in scores else None))
+    return points.sparkSession.createDataFrame(rows, "model_id int, k_used int, n bigint, silhouette double")

@@ -6,8 +6,10 @@ How a fit runs:
    by rank and half evenly spaced. Grouping every point by its two slices gives one row per
    occupied cell: mean position and number of points. The number of slices
    bounds this table, whatever the size of the data.
-2. **Starts.** Many greedy k-means++ restarts run on the summary, spread over
-   tasks. Those with the lowest costs are then compared on all points.
+2. **Starts.** Several greedy k-means++ restarts run on the summary, spread over
+   tasks. In each, centres are then moved to places of high cost as long as the
+   total falls, which leads out of poor local optima. The starts with the lowest
+   costs are compared on all points.
 3. **Refinement on all points.** Lloyd iterations run as Spark aggregations:
    each pass assigns every point to its nearest centre, sums counts and
    coordinates per label within its partition and then over all partitions;
@@ -37,9 +39,12 @@ from pyspark.sql import functions as F
 from sightline.functions.geometry import Centre, with_nearest
 
 SLICES = 100
-DEFAULT_RESTARTS = 32
+DEFAULT_RESTARTS = 12
 # Starts per k whose cost is compared on all points.
-FINALISTS = 8
+FINALISTS = 6
+# Points drawn in each search for a better place of some centre, and how many such searches may fail in a row.
+SWAP_POINTS = 8
+SWAP_FAILURES = 6
 
 
 @dataclass
@@ -107,6 +112,7 @@ def _starter(summary: pd.DataFrame, max_passes: int,
     workers by value and needs nothing installed there but NumPy and pandas.
     """
     X, weight = summary[["x", "y"]].to_numpy(float), summary["n"].to_numpy(float)
+    swap_points, swap_failures = SWAP_POINTS, SWAP_FAILURES
 
     def squared(C: np.ndarray) -> np.ndarray:
         # Plain broadcasting per dimension: no BLAS threads competing between workers.
@@ -137,11 +143,41 @@ def _starter(summary: pd.DataFrame, max_passes: int,
             C = np.where(n[:, None] > 0, sums / np.maximum(n, 1)[:, None], C)
         return C, float((distance.min(axis=1) * weight).sum()), passes
 
+    def swap(C: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, float]:
+        # The best exchange of any centre for one of a few points drawn by their share of the cost.
+        distance = squared(C)
+        label = distance.argmin(axis=1)
+        rows = np.arange(len(X))
+        closest = distance[rows, label]
+        distance[rows, label] = np.inf
+        second = distance.min(axis=1)
+        share = closest * weight
+        picks = rng.choice(len(X), size=swap_points, p=share / share.sum())
+        costs = np.empty((len(C), swap_points))
+        for i, apart in enumerate(squared(X[picks]).T):
+            kept = np.minimum(closest, apart)
+            costs[:, i] = (kept * weight).sum() + np.bincount(label, (np.minimum(second, apart) - kept) * weight, len(C))
+        gone, pick = np.unravel_index(costs.argmin(), costs.shape)
+        moved = C.copy()
+        moved[gone] = X[picks[pick]]
+        return moved, float(costs.min())
+
+    def search(k: int, rng: np.random.Generator) -> tuple[np.ndarray, float, int]:
+        best = lloyd(greedy_plus_plus(k, rng))
+        failures = 0
+        while failures < swap_failures and 1 < len(best[0]) and best[1] > 0:
+            moved, cost = swap(best[0], rng)
+            # Moving all centres gains more: an exchange that first costs a little may still pay.
+            found = lloyd(moved) if cost < 1.1 * best[1] else best
+            failures = 0 if found[1] < best[1] * (1 - 1e-6) else failures + 1
+            best = found if found[1] < best[1] else best
+        return best
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for k, restart in zip(batch["k"].tolist(), batch["restart"].tolist()):
-                C, cost, passes = lloyd(greedy_plus_plus(k, np.random.default_rng([base_seed, k, restart])))
+                C, cost, passes = search(k, np.random.default_rng([base_seed, k, restart]))
                 out.append((k, restart, cost, passes, C[:, 0].tolist(), C[:, 1].tolist()))
             yield pd.DataFrame(out, columns=["k", "restart", "cost", "passes", "cx", "cy"])
 
@@ -302,6 +338,33 @@ def fit_many(vectors: DataFrame, ks: Sequence[int], max_iter: int = 40, restarts
     return refine_many(vectors, starts, max_iter, tol)
 
 
+def refresh(vectors: DataFrame, centres: Sequence[Centre], max_iter: int = 40,
+            tol: float = 1e-9) -> tuple[KMeansFit, float]:
+    """Lloyd passes from given centres, each of which keeps its label; returns the fit and the cost before.
+
+    A centre without points stays where it is. Stops when no centre moves by more
+    than ``tol`` or after ``max_iter`` passes.
+    """
+    moved = sorted(centres)
+
+    def cost() -> tuple[dict, float]:
+        stats = {moved[r.label][0]: r for r in _label_stats(vectors, {0: moved})[0]}
+        return stats, float(sum(r.sse for r in stats.values()))
+
+    stats, total = cost()
+    before, passes, shift = total, 0, math.inf
+    while passes < max_iter and shift > tol:
+        last = moved
+        moved = [(lab, stats[lab].sx / stats[lab].n, stats[lab].sy / stats[lab].n) if lab in stats else (lab, x, y)
+                 for lab, x, y in last]
+        shift = max(math.hypot(a[1] - b[1], a[2] - b[2]) for a, b in zip(moved, last))
+        passes += 1
+        stats, total = cost()
+    return KMeansFit(
+        k=len(moved), centres=moved, sse=total, n=sum(r.n for r in stats.values()), iterations=passes,
+        sizes={lab: int(r.n) for lab, r in stats.items()}, label_sse={lab: r.sse for lab, r in stats.items()}), before
+
+
 # --- elbow search -------------------------------------------------------------
 
 @dataclass

@@ -194,6 +194,39 @@ def cluster_cost_given_models(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+SILHOUETTE_GIVEN_MODELS_SQL = f"""
+WITH {TAGGED_FEED_CTE}, {CLEAN_CTE},
+p AS (SELECT row_number() OVER () AS i, longitude AS x, latitude AS y FROM clean),
+c AS (SELECT DISTINCT model_id, label, centroid[1] AS cx, centroid[2] AS cy FROM centroid_sets),
+near AS (SELECT model_id, i, x, y, label, row_number() OVER (
+           PARTITION BY model_id, i ORDER BY (x - cx) * (x - cx) + (y - cy) * (y - cy), label) AS r FROM p, c),
+a AS (SELECT model_id, i, x, y, label FROM near WHERE r = 1),
+apart AS (
+  SELECT a.model_id, a.i, a.label = b.label AS same, count(*) AS n,
+         sum((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS total
+  FROM a JOIN a AS b ON a.model_id = b.model_id GROUP BY a.model_id, a.i, a.label, b.label),
+scored AS (
+  SELECT model_id, i, max(n) FILTER (WHERE same) AS n, max(total) FILTER (WHERE same) AS own, min(total / n) FILTER (WHERE NOT same) AS other
+  FROM apart GROUP BY model_id, i)
+SELECT model_id, (SELECT count(DISTINCT label) FROM a WHERE a.model_id = s.model_id)::INTEGER AS k_used, count(*)::BIGINT AS n,
+  CASE WHEN count(other) > 0 THEN avg(
+    CASE WHEN n = 1 OR greatest(own / (n - 1), other) = 0 THEN 0 ELSE (other - own / (n - 1)) / greatest(own / (n - 1), other) END) END
+    AS silhouette
+FROM scored s GROUP BY model_id
+"""
+
+
+def silhouette_given_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare saved models of different size by how well they separate the cleaned reports.
+
+    Cost always falls with more centres; the silhouette does not (see
+    :func:`sightline.operators.centres.silhouettes`).
+    """
+    sets = tables.centroid_sets(spark, folder)
+    models_ = [(m, centre_ops.model_centres(sets, m)) for m in centre_ops.model_ids(sets)]
+    return centre_ops.silhouettes(cleaned(spark, folder), models_)
+
+
 JOIN_REPORT_CENTROIDS_SQL = f"""
 WITH {LABELED_CTE},
 centres AS (SELECT DISTINCT label, centroid[1] AS cx, centroid[2] AS cy FROM centroid_sets WHERE model_id = 1)

@@ -8,12 +8,14 @@ centres as literals in a generated expression, so it is a narrow map.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.operators import kmeans
+from sightline.operators.centres import model_centres
 from sightline.plans.reports import gaps_frame, cleaned
 from sightline.session import fresh_path, materialise
 from sightline.sources import csv, models, tables
@@ -133,6 +135,31 @@ def kmeans_cost_curve(spark: SparkSession, folder: str, ks: Sequence[int] = tupl
     )
 
 
+def refresh_saved_clusters(spark: SparkSession, folder: str, model_id: int = 1, max_iter: int = 40,
+                           out_dir: str | None = None) -> DataFrame:
+    """Bring a saved centre set up to date with the cleaned reports while every cluster keeps its number.
+
+    Returns for each centre its new place, how far it ``moved`` (in degrees) and
+    its number of reports. Writes the refreshed model (``model/``) and a one-row
+    summary with the total squared distance before and after (``summary/``). The
+    saved labels must be 0..k-1.
+    """
+    root = out_dir or fresh_path(spark, "refreshed_clusters")
+    saved = model_centres(tables.centroid_sets(spark, folder), model_id)
+    points = kmeans.prepare_points(materialise(cleaned(spark, folder).select("longitude", "latitude"), "report_points"))
+    try:
+        fitted, before = kmeans.refresh(points, saved, max_iter)
+    finally:
+        points.unpersist()
+    models.save_centres(spark, fitted.centres, f"{root}/model")
+    spark.createDataFrame([(model_id, before, fitted.sse, fitted.iterations)],
+                          "model_id int, sse_before double, sse_after double, passes int").write.parquet(f"{root}/summary")
+    log.info("model %d: SSE %.6f before, %.6f after %d passes", model_id, before, fitted.sse, fitted.iterations)
+    return spark.createDataFrame(
+        [(lab, x, y, math.hypot(x - a, y - b), fitted.sizes.get(lab, 0)) for (lab, x, y), (_, a, b) in zip(fitted.centres, saved)],
+        "label int, longitude double, latitude double, moved double, n bigint")
+
+
 # --- point extract --------------------------------------------------------------
 
 def located_points(spark: SparkSession, folder: str) -> DataFrame:

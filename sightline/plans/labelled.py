@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions import parse
 from sightline.operators import classify, features
+from sightline.operators.medians import exact_medians
 from sightline.operators.ordering import sequence_by_time
 from sightline.plans._sql import LABELED_CTE
 from sightline.plans.points import coerce_point_columns
@@ -170,6 +171,25 @@ def training_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+SHAPE_DURATION_BY_CLUSTER_SQL = f"""
+WITH {LABELED_CTE}
+SELECT label, shape, count(*)::BIGINT AS n, median(duration) AS median_duration, stddev_samp(duration) AS spread
+FROM labeled WHERE shape IS NOT NULL AND duration IS NOT NULL AND gap_minutes IS NOT NULL AND label IS NOT NULL
+GROUP BY label, shape
+"""
+
+
+def shape_duration_by_cluster(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and sample deviation of duration for each shape in each cluster, over the classifier's training rows.
+
+    Shapes whose durations differ between clusters are what the classifier learns from.
+    """
+    rows = features.training_rows(tables.labeled_reports(spark, folder)).select("label", "shape", "duration")
+    spread = rows.groupBy("label", "shape").agg(F.stddev_samp("duration").alias("spread"))
+    return exact_medians(rows, ["label", "shape"], "duration").join(spread, ["label", "shape"]).select(
+        "label", "shape", "n", F.col("median").alias("median_duration"), "spread")
+
+
 @dataclass
 class ClusterClassifier:
     """Fitted feature stages plus the cross-validated network, and how well they did."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions import parse
 from sightline.operators import cleaning, ordering, versions
+from sightline.operators.medians import exact_medians
 from sightline.plans._sql import CLEAN_CTE, GAPS_CTE, TAGGED_FEED_CTE
 from sightline.session import fresh_path, materialise
 from sightline.sources import csv, tables
@@ -197,6 +198,23 @@ def gap_stats_by_state(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+MONTHLY_GAP_PROFILE_SQL = f"""
+WITH {TAGGED_FEED_CTE}, {CLEAN_CTE}, {GAPS_CTE}
+SELECT CAST(date_trunc('month', ts) AS DATE) AS month, count(*)::BIGINT AS n, median(gap_minutes) AS median_gap
+FROM gaps GROUP BY 1
+"""
+
+
+def monthly_gap_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar month: cleaned reports and the exact median of their global gaps.
+
+    A burst of reports shows as many rows and a small median. A gap counts in the
+    month of the report that ends it.
+    """
+    gaps = gaps_frame(spark, folder).select(F.trunc("ts", "month").alias("month"), "gap_minutes")
+    return exact_medians(gaps, ["month"], "gap_minutes").withColumnRenamed("median", "median_gap")
+
+
 LONGEST_QUIET_PERIODS_SQL = f"""
 WITH {TAGGED_FEED_CTE}, {CLEAN_CTE}, {GAPS_CTE}
 SELECT CAST(row_number() OVER (ORDER BY gap_minutes DESC, ts, row_index) AS INTEGER) AS rank,

@@ -18,6 +18,7 @@ CHECKED = [
     (reports, "feed_file_summary"),
     (reports, "gap_stats_by_state"),
     (reports, "longest_quiet_periods"),
+    (reports, "monthly_gap_profile"),
     (reports, "duplicate_report_audit"),
     (reports, "upsert_latest_reports"),
     (centroids, "explode_centroid_coordinates"),
@@ -29,10 +30,12 @@ CHECKED = [
     (centroids, "farthest_reports_from_centres"),
     (centroids, "cluster_cost_given_models"),
     (centroids, "join_report_centroids"),
+    (centroids, "silhouette_given_models"),
     (labelled, "reload_labeled_reports"),
     (labelled, "shape_frequency_index"),
     (labelled, "shape_mix_by_cluster"),
     (labelled, "split_labeled_reports"),
+    (labelled, "shape_duration_by_cluster"),
     (labelled, "prediction_agreement"),
     (labelled, "training_feature_table"),
     (points, "coerce_point_columns"),
