@@ -10,6 +10,7 @@ i * width of the payload, so any span of ids is read without the rest.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -83,6 +84,8 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(map(re.escape, special)).encode() or b"(?!)", re.IGNORECASE)
         self.vocabulary_size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self._ends_word = np.array([(self._tokenizer.id_to_token(i) or "").endswith("</w>")
                                     for i in range(self.vocabulary_size)])
@@ -100,7 +103,22 @@ class WordEncoder:
         if new.any():
             self._encode_parts(data.tobytes(), keys[new], starts[first[new]], ends[first[new]])
         ids, sizes = self._store.ids_of(keys, inverse)
-        return ids, np.append(0, np.cumsum(sizes))[np.searchsorted(starts, offsets)]
+        return self._with_special_tokens(
+            data.tobytes(), offsets, ids, np.append(0, np.cumsum(sizes))[np.searchsorted(starts, offsets)])
+
+    def _with_special_tokens(self, raw: bytes, offsets: np.ndarray, ids: np.ndarray,
+                             ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Let the library encode texts that spell out a special token as a whole, since it has one id of its own."""
+        places = np.array([m.start() for m in self._special.finditer(raw)], np.int64)
+        if not len(places):
+            return ids, ends
+        rows = [ids[a:b] for a, b in zip(ends, ends[1:])]
+        self._tokenizer.encode_special_tokens = False
+        for row in np.unique(np.searchsorted(offsets, places, "right") - 1).tolist():
+            text = raw[offsets[row]: offsets[row + 1]].decode("utf-8")
+            rows[row] = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ids.dtype)
+        self._tokenizer.encode_special_tokens = True
+        return np.concatenate(rows), np.append(0, np.cumsum([len(r) for r in rows]))
 
     def _encode_parts(self, raw: bytes, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         """Encode new parts and store their ids; parts of letters only are one piece each and go in one text."""

@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from sightline.llm import byte_bpe, chat, fingerprints, jobs, licenses, mixing, near_text, near_vectors, quality, token_files, toxicity
@@ -22,6 +23,7 @@ TEXTS = [
     PROSE, PROSE, PROSE.replace("word5 ", "changed "), None, "", "   ", "one", "Two  words", "aaaa" * 300,
     "Don't  stop\n \n now 12345 ½ 漢字 😀 　x  ", "Released under the MIT License. CC BY-NC 4.0",
     "gnu GNU General Public License, version 3. mit license mit license", PROSE[:900] + " é" * 200,
+    "spelled<|startoftext|>out and <|endoftext|> again", "<|ENDOFTEXT|>",
 ]
 
 
@@ -69,7 +71,7 @@ def test_pipeline_ends_in_token_ids(spark, documents, monkeypatch):
 def test_token_files_hold_what_the_library_encodes(documents, empty):
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     got = by_id(token_files.read_token_table(token_files.write_token_table(documents, path, 2)))
-    library, start = token_files.WordEncoder(path)._tokenizer, 0
+    library, start = Tokenizer.from_file(path), 0
     for i, text in enumerate(TEXTS):
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         assert got[i * 3][1:] == (start, len(ids), zlib.crc32(ids.tobytes()))
@@ -177,6 +179,18 @@ def test_vectors_link_within_each_length(spark):
         (0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True), (3, 1, 3, True), (4, 1, 3, False), (5, 0, 5, True)]
 
 
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_links_ignore_partitions_and_scale(spark, partitions):
+    random = np.random.default_rng(8)
+    vectors = np.repeat(random.normal(size=(30, 6)), 4, axis=0) + random.normal(size=(120, 6)) * 0.05
+    scales = np.array([1.0, 1e-170, 1e160, 3.0])[np.arange(120) % 4, None]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors * scales)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(partitions)
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    got = {r.vec_id: r.n_links for r in near_vectors.near_duplicate_vectors(frame, tile_rows=25).collect()}
+    assert got == dict(enumerate(((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()))
+
+
 @pytest.mark.parametrize("roles, actions", [
     (["system", "user", "assistant"], ["keep"] * 3),
     (["user", "user", "assistant"], ["keep", "merge", "keep"]),
