@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sightline.functions import parse
 from sightline.operators import cleaning, ordering, versions
 from sightline.operators.medians import exact_medians
+from sightline.operators.nearby import count_nearby
 from sightline.plans._sql import CLEAN_CTE, GAPS_CTE, TAGGED_FEED_CTE
 from sightline.session import fresh_path, materialise
 from sightline.sources import csv, tables
@@ -326,3 +327,24 @@ def upsert_latest_reports(spark: SparkSession, folder: str, out_dir: str | None
     table = versions.LatestTable(spark, out_dir or fresh_path(spark, "latest_reports"), buckets)
     table.merge(cleaned(spark, folder, "received_at"))
     return table.table()
+
+
+COUNT_NEARBY_REPORTS_SQL = f"""
+WITH {TAGGED_FEED_CTE}, {CLEAN_CTE},
+latest AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY received_at DESC) AS rn FROM clean) WHERE rn = 1)
+SELECT a.report_id, a.ts, count(*)::BIGINT - 1 AS n_near
+FROM latest a JOIN latest b ON b.ts BETWEEN a.ts - INTERVAL 24 HOUR AND a.ts + INTERVAL 24 HOUR
+  AND (a.longitude - b.longitude) * (a.longitude - b.longitude) + (a.latitude - b.latitude) * (a.latitude - b.latitude) <= 0.25
+GROUP BY a.report_id, a.ts
+"""
+
+
+def count_nearby_reports(spark: SparkSession, folder: str, degrees: float = 0.5, hours: float = 24.0) -> DataFrame:
+    """Count for every report the others from the same area and time, to find events that several people reported.
+
+    Works on the latest version of each report, so a report delivered twice is no
+    witness of itself.
+    """
+    latest = upsert_latest_reports(spark, folder).select("report_id", "ts", "longitude", "latitude")
+    return count_nearby(latest, degrees, hours).select("report_id", "ts", "n_near")

@@ -19,6 +19,7 @@ CHECKED = [
     (reports, "gap_stats_by_state"),
     (reports, "longest_quiet_periods"),
     (reports, "monthly_gap_profile"),
+    (reports, "count_nearby_reports"),
     (reports, "duplicate_report_audit"),
     (reports, "upsert_latest_reports"),
     (centroids, "explode_centroid_coordinates"),
