@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.session import materialise
@@ -83,7 +83,8 @@ class LatestTable:
     folders with a dynamic partition overwrite. Work per batch therefore grows
     with the batch, not with the table. Because the merge rule is idempotent,
     replaying a batch, or re-running one that failed half way, gives the same
-    table.
+    table. The first merge fixes the number of buckets: the folders name it, and
+    later merges go by that number whatever ``buckets`` says.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
@@ -91,11 +92,11 @@ class LatestTable:
         self.path = path.rstrip("/")
         self.buckets = buckets
 
-    def _bucket(self, key: str = "report_id"):
-        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64("report_id"), F.lit(buckets)).cast("int")
 
     def read(self) -> DataFrame | None:
-        """The current table with its ``bucket`` column, or None before the first merge."""
+        """The current table with its columns ``buckets`` and ``bucket``, or None before the first merge."""
         try:
             return self.spark.read.parquet(self.path)
         except AnalysisException:
@@ -103,21 +104,23 @@ class LatestTable:
 
     def merge(self, batch: DataFrame) -> None:
         rows = batch.select(*LATEST_COLUMNS)
+        current = self.read()
+        buckets = self.buckets if current is None else current.select("buckets").first()[0]
         touched = [
             r.bucket
-            for r in rows.select(self._bucket().alias("bucket")).distinct().collect()
+            for r in rows.select(self._bucket(buckets).alias("bucket")).distinct().collect()
         ]
         if not touched:
             return
-        current = self.read()
         if current is not None:
             current = current.filter(F.col("bucket").isin(touched)).select(*LATEST_COLUMNS)
-        merged = merge_latest(current, rows).withColumn("bucket", self._bucket())
+        merged = merge_latest(current, rows).withColumns(
+            {"buckets": F.lit(buckets), "bucket": self._bucket(buckets)})
         staged = materialise(merged, "latest-staging")
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
+            .partitionBy("buckets", "bucket")
             .parquet(self.path)
         )
 

@@ -159,8 +159,9 @@ class GapStore:
     A micro-batch rewrites only the months its lines fall in: the stored rows of
     those months plus the new rows are put in time order (the distributed
     ordering operator) and written back with a dynamic partition overwrite.
-    Each row keeps the id of the batch that brought it, so a replayed batch first
-    drops its own earlier rows and the result does not change. Global indices
+    Each row keeps the stream and batch that brought it, so a replayed batch first
+    drops its own earlier rows and the result does not change, while a new stream,
+    whose batches count from 0 again, only adds rows. Global indices
     and the gaps across month boundaries come from a table with one row per
     month when the store is read.
     """
@@ -176,7 +177,10 @@ class GapStore:
             return None
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(*GAP_STORE_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        # Spark names the running stream here; the name stays the same after a restart from its checkpoint.
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        brought_by = f"{stream}/{batch_id}"
+        new = batch.select(*GAP_STORE_COLUMNS).withColumn("brought_by", F.lit(brought_by))
         new = new.withColumn("month", _month(F.col("ts")))
         months = [r.month for r in new.select("month").distinct().collect()]  # calendar months
         if not months:
@@ -184,8 +188,8 @@ class GapStore:
         stored = self._read()
         rows = new
         if stored is not None:
-            keep = stored.filter(F.col("month").isin(months) & (F.col("batch_id") != batch_id))
-            rows = keep.select(*GAP_STORE_COLUMNS, "batch_id", "month").unionByName(new)
+            keep = stored.filter(F.col("month").isin(months) & (F.col("brought_by") != brought_by))
+            rows = keep.select(*GAP_STORE_COLUMNS, "brought_by", "month").unionByName(new)
         seq = ordering.sequence_by_time(rows, "ts", ("report_id", "received_at"), "_subset_index",
                                         "local_gap")
         first = seq.groupBy("month").agg(F.min("_subset_index").alias("_first"))

@@ -70,3 +70,21 @@ def test_gap_stream_places_late_rows(spark):
     assert [r.row_index for r in rows] == [0, 1, 2, 3, 4]
     assert rows[0].report_id == 5 and rows[0].gap_minutes == 0.0
     assert [r.gap_minutes for r in rows] == [0.0, 1680.0, 0.0, 30.0, 0.0]
+
+
+def test_a_new_gap_stream_adds_to_an_existing_store(spark):
+    store = fresh_path(spark, "t-gaps")
+    for name, rows in (("arrival=0", FIRST), ("arrival=1", SECOND)):
+        inbox = fresh_path(spark, "test-inbox")
+        deliver(spark, inbox, rows, name)
+        feed.gaps_feed(spark, inbox, store, fresh_path(spark, "t-gaps-ckpt")).awaitTermination()
+    assert sorted(r.report_id for r in feed.GapStore(spark, store).table().collect()) == [1, 1, 2, 2, 5]
+    streams = {r.brought_by.split("/")[0] for r in spark.read.parquet(store).collect()}
+    assert len(streams) == 2 and "None" not in streams
+
+
+def test_a_replayed_gap_batch_changes_nothing(spark):
+    store = feed.GapStore(spark, fresh_path(spark, "t-gaps"))
+    for _ in range(2):
+        store.merge(batch_clean(spark), 0)
+    assert store.table().count() == 5

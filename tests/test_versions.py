@@ -27,6 +27,14 @@ def test_latest_wins_and_merges_are_idempotent(spark):
     assert sorted(all_at_once.collect()) == once
 
 
+def test_a_table_keeps_its_number_of_buckets(spark):
+    path = fresh_path(spark, "latest-test")
+    rows = spark.createDataFrame([row(i, 0) for i in range(20)], SCHEMA)
+    versions.LatestTable(spark, path, buckets=4).merge(rows)
+    versions.LatestTable(spark, path, buckets=64).merge(rows)
+    assert sorted(r.report_id for r in versions.LatestTable(spark, path).table().collect()) == list(range(20))
+
+
 def test_duplicate_audit_tells_copies_from_versions(spark):
     df = spark.createDataFrame([row(1, 0), row(1, 0), row(2, 0), row(2, 4, "oval"), row(3, 0)], SCHEMA)
     got = {r.report_id: (r.n_rows, r.n_versions) for r in versions.duplicate_audit(df).collect()}
