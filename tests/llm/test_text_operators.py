@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -247,3 +248,22 @@ def test_classifiers_without_labels(documents, empty, spark):
 def test_slices_keep_rows_together():
     texts = pa.array(["ab", None, "", "c" * 10])
     assert [offsets.tolist() for _, _, offsets in text_slices(texts)] == [[0, 2, 2, 2, 12]]
+
+
+def test_all_stages_of_the_pipeline(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", TOKENIZERS)
+    folder = data_dir / "sf0.001"
+    documents = spark.read.parquet(str(folder / "documents.parquet"))
+    clashing = documents.selectExpr("*", "'x' AS copy", "7 AS copies", "'y' AS document", "0 AS predicted")
+    clashing.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.read.parquet(str(folder / "labels.parquet")).write.parquet(str(tmp_path / "labels.parquet"))
+    got = corpus_pipeline.run(spark, str(tmp_path))
+    assert got.columns == ["doc_id", "ids"]
+    rows = got.collect()
+    copies = Counter(r.doc_id for r in rows)
+    texts = {r.doc_id: r.text or "" for r in documents.collect()}
+    assert len(texts) / 4 < len(copies) < len(texts) and max(copies.values()) <= 2
+    kept = [texts[i] for i in copies if texts[i].split()]
+    assert len(set(kept)) == len(kept)
+    encoded = by_id(byte_bpe.encode_documents(documents, RANKS))
+    assert all(r.ids == encoded[r.doc_id].ids for r in rows)
