@@ -11,11 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.session import materialise
+from sightline.sources.switched import SwitchedTable
 
 # Columns of the one-version-per-report table, in order.
 LATEST_COLUMNS = (
@@ -77,56 +76,35 @@ def duplicate_audit(feed: DataFrame, key: str = "report_id", order: str = "recei
 class LatestTable:
     """A one-version-per-report table in a folder, hash-bucketed by report id.
 
-    A merge touches only the buckets that the batch's ids fall in: it reads
-    those bucket folders (partition pruning), merges them with the batch,
-    stages the result under the shared root and replaces just those bucket
-    folders with a dynamic partition overwrite. Work per batch therefore grows
-    with the batch, not with the table. Because the merge rule is idempotent,
-    replaying a batch, or re-running one that failed half way, gives the same
-    table. The first merge fixes the number of buckets: the folders name it, and
-    later merges go by that number whatever ``buckets`` says.
+    A merge touches only the buckets that the batch's ids fall in: it reads those
+    buckets, merges them with the batch and switches the table over to the result
+    in one step (see :class:`sightline.sources.switched.SwitchedTable`), so a merge
+    that stops half way changes nothing. Because the merge rule is idempotent,
+    replaying a batch gives the same table. The first merge fixes the number of
+    buckets; later merges go by that number whatever ``buckets`` says.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.store = SwitchedTable(spark, path, "bucket")
         self.buckets = buckets
 
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64("report_id"), F.lit(buckets)).cast("int")
-
-    def read(self) -> DataFrame | None:
-        """The current table with its columns ``buckets`` and ``bucket``, or None before the first merge."""
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
-
     def merge(self, batch: DataFrame) -> None:
         rows = batch.select(*LATEST_COLUMNS)
-        current = self.read()
+        current = self.store.read()
         buckets = self.buckets if current is None else current.select("buckets").first()[0]
-        touched = [
-            r.bucket
-            for r in rows.select(self._bucket(buckets).alias("bucket")).distinct().collect()
-        ]
+        bucket = F.pmod(F.xxhash64("report_id"), F.lit(buckets)).cast("int")
+        touched = [r.bucket for r in rows.select(bucket.alias("bucket")).distinct().collect()]
         if not touched:
             return
-        if current is not None:
-            current = current.filter(F.col("bucket").isin(touched)).select(*LATEST_COLUMNS)
-        merged = merge_latest(current, rows).withColumns(
-            {"buckets": F.lit(buckets), "bucket": self._bucket(buckets)})
-        staged = materialise(merged, "latest-staging")
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("buckets", "bucket")
-            .parquet(self.path)
-        )
+        stored = self.store.read(touched)
+        merged = merge_latest(None if stored is None else stored.select(*LATEST_COLUMNS), rows)
+        # Rows of a bucket meet in one task, which writes one file for it.
+        self.store.replace(merged.withColumns({"buckets": F.lit(buckets), "bucket": bucket}).repartition("bucket"), touched)
 
     def table(self) -> DataFrame:
-        """The current rows without the bucket column (empty before the first merge)."""
-        current = self.read()
+        """The current rows (none before the first merge)."""
+        current = self.store.read()
         if current is None:
             return self.spark.createDataFrame([], LATEST_SCHEMA)
         return current.select(*LATEST_COLUMNS)

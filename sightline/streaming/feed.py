@@ -21,7 +21,7 @@ from sightline.functions.geometry import Centre
 from sightline.functions.timefmt import minutes_between
 from sightline.operators import centres as centre_ops
 from sightline.operators import cleaning, ordering, versions
-from sightline.session import materialise
+from sightline.sources.switched import SwitchedTable
 from sightline.sources.tables import feed_text
 
 # Raw feed schema: a stream never infers it.
@@ -61,13 +61,13 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 
 def clean_feed(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str,
-               available_now: bool = True) -> StreamingQuery:
+               available_now: bool = True, files_per_batch: int | None = 1) -> StreamingQuery:
     """Append cleaned lines to a Parquet table, exactly once, resuming from the checkpoint.
 
     Late lines (arriving long after their event) are kept like any other.
     """
     writer = (
-        cleaned_stream(spark, source_dir).writeStream.format("parquet")
+        cleaned_stream(spark, source_dir, files_per_batch).writeStream.format("parquet")
         .option("path", target_dir).option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )
@@ -75,9 +75,9 @@ def clean_feed(spark: SparkSession, source_dir: str, target_dir: str, checkpoint
 
 
 def assign_feed(spark: SparkSession, source_dir: str, centres: Sequence[Centre], target_dir: str,
-                checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+                checkpoint_dir: str, available_now: bool = True, files_per_batch: int | None = 1) -> StreamingQuery:
     """Append each arriving cleaned line with its nearest centre of a saved model."""
-    rows = centre_ops.assign(cleaned_stream(spark, source_dir), centres).select(
+    rows = centre_ops.assign(cleaned_stream(spark, source_dir, files_per_batch), centres).select(
         "report_id", "received_at", "ts", "longitude", "latitude", "label", "sq_distance"
     )
     writer = (
@@ -88,7 +88,7 @@ def assign_feed(spark: SparkSession, source_dir: str, centres: Sequence[Centre],
 
 
 def cluster_counts(spark: SparkSession, source_dir: str, centres: Sequence[Centre], target_dir: str,
-                   checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+                   checkpoint_dir: str, available_now: bool = True, files_per_batch: int | None = 1) -> StreamingQuery:
     """Running counts of cleaned lines per cluster, kept in checkpointed state.
 
     After every micro-batch the updated counts are written to
@@ -96,7 +96,7 @@ def cluster_counts(spark: SparkSession, source_dir: str, centres: Sequence[Centr
     the same counts. :func:`latest_counts` reads the newest one.
     """
     counts = (
-        centre_ops.assign(cleaned_stream(spark, source_dir), centres)
+        centre_ops.assign(cleaned_stream(spark, source_dir, files_per_batch), centres)
         .groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     )
 
@@ -124,7 +124,7 @@ def latest_counts(spark: SparkSession, target_dir: str, centres: Sequence[Centre
 
 
 def upsert_feed(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                buckets: int = 64, available_now: bool = True) -> StreamingQuery:
+                buckets: int = 64, available_now: bool = True, files_per_batch: int | None = 1) -> StreamingQuery:
     """Merge every micro-batch of cleaned lines into the latest-version table.
 
     A later ``received_at`` replaces the stored version, an earlier one is
@@ -136,7 +136,7 @@ def upsert_feed(spark: SparkSession, source_dir: str, table_dir: str, checkpoint
         table.merge(batch)
 
     writer = (
-        cleaned_stream(spark, source_dir).writeStream.foreachBatch(merge_batch)
+        cleaned_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(merge_batch)
         .option("checkpointLocation", checkpoint_dir)
     )
     return _run(writer, available_now)
@@ -158,7 +158,8 @@ class GapStore:
 
     A micro-batch rewrites only the months its lines fall in: the stored rows of
     those months plus the new rows are put in time order (the distributed
-    ordering operator) and written back with a dynamic partition overwrite.
+    ordering operator), and the store switches over to them in one step, so a
+    batch that stops half way changes nothing.
     Each row keeps the stream and batch that brought it, so a replayed batch first
     drops its own earlier rows and the result does not change, while a new stream,
     whose batches count from 0 again, only adds rows. Global indices
@@ -168,13 +169,7 @@ class GapStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _read(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+        self.store = SwitchedTable(spark, path, "month")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         # Spark names the running stream here; the name stays the same after a restart from its checkpoint.
@@ -185,26 +180,21 @@ class GapStore:
         months = [r.month for r in new.select("month").distinct().collect()]  # calendar months
         if not months:
             return
-        stored = self._read()
+        stored = self.store.read(months)
         rows = new
         if stored is not None:
-            keep = stored.filter(F.col("month").isin(months) & (F.col("brought_by") != brought_by))
-            rows = keep.select(*GAP_STORE_COLUMNS, "brought_by", "month").unionByName(new)
+            rows = stored.filter(F.col("brought_by") != brought_by).select(*new.columns).unionByName(new)
         seq = ordering.sequence_by_time(rows, "ts", ("report_id", "received_at"), "_subset_index",
                                         "local_gap")
         first = seq.groupBy("month").agg(F.min("_subset_index").alias("_first"))
         local = seq.join(F.broadcast(first), "month").withColumn(
             "local_index", F.col("_subset_index") - F.col("_first")
         ).drop("_subset_index", "_first")
-        staged = materialise(local, "gap-staging")
-        (
-            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month").parquet(self.path)
-        )
+        self.store.replace(local, months)
 
     def table(self) -> DataFrame:
         """The whole gap table: global ``row_index`` and ``gap_minutes`` in time order."""
-        stored = self._read()
+        stored = self.store.read()
         if stored is None:
             return self.spark.createDataFrame(
                 [], "report_id bigint, ts timestamp_ntz, state string, shape string, "
@@ -232,11 +222,11 @@ class GapStore:
 
 
 def gaps_feed(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
-              available_now: bool = True) -> StreamingQuery:
+              available_now: bool = True, files_per_batch: int | None = 1) -> StreamingQuery:
     """Keep the time-ordered gap table current; late lines rewrite only their months."""
     store = GapStore(spark, store_dir)
     writer = (
-        cleaned_stream(spark, source_dir).writeStream.foreachBatch(store.merge)
+        cleaned_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(store.merge)
         .option("checkpointLocation", checkpoint_dir)
     )
     return _run(writer, available_now)

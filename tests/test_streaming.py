@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from sightline.operators import cleaning
 from sightline.session import fresh_path
 from sightline.streaming import feed
@@ -79,7 +81,7 @@ def test_a_new_gap_stream_adds_to_an_existing_store(spark):
         deliver(spark, inbox, rows, name)
         feed.gaps_feed(spark, inbox, store, fresh_path(spark, "t-gaps-ckpt")).awaitTermination()
     assert sorted(r.report_id for r in feed.GapStore(spark, store).table().collect()) == [1, 1, 2, 2, 5]
-    streams = {r.brought_by.split("/")[0] for r in spark.read.parquet(store).collect()}
+    streams = {r.brought_by.split("/")[0] for r in feed.GapStore(spark, store).store.read().collect()}
     assert len(streams) == 2 and "None" not in streams
 
 
@@ -88,3 +90,27 @@ def test_a_replayed_gap_batch_changes_nothing(spark):
     for _ in range(2):
         store.merge(batch_clean(spark), 0)
     assert store.table().count() == 5
+
+
+def test_a_gap_batch_that_stops_before_its_last_step_changes_nothing(spark, monkeypatch):
+    rows = batch_clean(spark)
+    store = feed.GapStore(spark, fresh_path(spark, "t-gaps"))
+    store.merge(rows.filter("report_id < 5"), 0)
+    before = sorted(store.table().collect())
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store.store, "_switch", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.merge(rows.filter("report_id = 5 or report_id = 1"), 1)
+    assert sorted(store.table().collect()) == before
+    store.merge(rows.filter("report_id = 5"), 1)
+    assert store.table().count() == 5
+
+
+def test_several_files_in_a_batch(spark):
+    inbox, store = fresh_path(spark, "test-inbox"), fresh_path(spark, "t-gaps")
+    for name, rows in (("arrival=0", FIRST), ("arrival=1", SECOND)):
+        deliver(spark, inbox, rows, name)
+    feed.gaps_feed(spark, inbox, store, fresh_path(spark, "t-gaps-ckpt"), files_per_batch=None).awaitTermination()
+    found = feed.GapStore(spark, store)
+    assert found.table().count() == 5
+    assert len({r.brought_by for r in found.store.read().collect()}) == 1

@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from sightline.operators import versions
 from sightline.session import fresh_path
 
@@ -35,6 +37,21 @@ def test_a_table_keeps_its_number_of_buckets(spark):
     assert sorted(r.report_id for r in versions.LatestTable(spark, path).table().collect()) == list(range(20))
 
 
+def test_a_merge_that_stops_before_its_last_step_changes_nothing(spark, monkeypatch):
+    table = versions.LatestTable(spark, fresh_path(spark, "latest-test"), buckets=4)
+    table.merge(spark.createDataFrame([row(i, 0) for i in range(20)], SCHEMA))
+    before = sorted(table.table().collect())
+    edited = spark.createDataFrame([row(i, 5, "oval") for i in range(10, 30)], SCHEMA)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(table.store, "_switch", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.merge(edited)
+    assert sorted(table.table().collect()) == before
+    table.merge(edited)
+    shapes = {r.report_id: r.shape for r in table.table().collect()}
+    assert shapes == {i: "disk" if i < 10 else "oval" for i in range(30)}
+
+
 def test_duplicate_audit_tells_copies_from_versions(spark):
     df = spark.createDataFrame([row(1, 0), row(1, 0), row(2, 0), row(2, 4, "oval"), row(3, 0)], SCHEMA)
     got = {r.report_id: (r.n_rows, r.n_versions) for r in versions.duplicate_audit(df).collect()}
