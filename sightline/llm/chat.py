@@ -19,13 +19,15 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from sightline.session import materialise
 
 BLOCK_TURNS = 2048
+# What marks turns in rendered text, with any backslashes that escape it.
+MARKER = r"<(\\*)\|(end|system|user|assistant)\|>"
 # What a prefix ends in; a conversation begins in "start".
 STATES = ("start", "system", "user", "assistant")
 ROLES = STATES[1:]
@@ -128,13 +130,22 @@ def _settled(blocks: pd.Series, ends: pd.Series) -> pd.Series:
     return pd.Series([steps(list(roles), *map(int, end)) for roles, end in zip(blocks, ends, strict=True)])
 
 
+def escape_markers(text: Column) -> Column:
+    """Put a backslash into each marker that a turn's own text spells out, so that it can't forge a turn.
+
+    A marker that already has backslashes gets one more, so taking one out of each gives the text back.
+    """
+    return F.regexp_replace(text, MARKER, r"<$1\\|$2|>")
+
+
 def repair_conversations(conversations: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
     """Repair every conversation; one row per turn, whose pieces in order make the rendered text.
 
     Returns conv_id, place (from 0, by turn, then text), role (repaired), action
     ("keep", "relabel", "merge" or "relabel and merge"), inserted (role of an
     empty turn put before this one, else null), cost, and piece: the turn's share
-    of the rendered conversation, in which every turn is closed. Null or unknown roles are open to any role at
+    of the rendered conversation, in which every turn is closed and markers in a
+    turn's own text are escaped (see :func:`escape_markers`). Null or unknown roles are open to any role at
     little cost, null texts are empty, turns without a number come first, and
     repeated turns are kept and merged. Rows without a conv_id are one
     conversation. Other columns are ignored.
@@ -174,5 +185,5 @@ def repair_conversations(conversations: DataFrame, block_turns: int = BLOCK_TURN
                     F.lit("<|"), "new_role", F.lit("|>\n"))
     return turns.join(settled, "row").select(
         "conv_id", "place", F.col("new_role").alias("role"), "action", "inserted", "cost",
-        F.concat(F.when(merged, F.lit("\n")).otherwise(head), "text",
+        F.concat(F.when(merged, F.lit("\n")).otherwise(head), escape_markers(F.col("text")),
                  F.when(F.col("place") == F.col("last_place"), close).otherwise("")).alias("piece"))
