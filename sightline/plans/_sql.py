@@ -53,6 +53,14 @@ clean AS (
   FROM tagged WHERE reject_reason IS NULL)
 """
 
+# The latest version of each cleaned report, as a CTE named ``latest`` (needs ``clean``).
+LATEST_CTE = r"""
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY received_at DESC) AS rn FROM clean)
+  WHERE rn = 1)
+"""
+
 # Cleaned reports in global time order with index and gap, as a CTE named
 # ``gaps`` (needs ``clean``).
 GAPS_CTE = r"""

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from sightline.functions import vectors
 from sightline.operators import centres as centre_ops
-from sightline.plans._sql import CLEAN_CTE, LABELED_CTE, TAGGED_FEED_CTE, nearest_centre_cte
-from sightline.plans.reports import cleaned
+from sightline.plans._sql import CLEAN_CTE, LABELED_CTE, LATEST_CTE, TAGGED_FEED_CTE, nearest_centre_cte
+from sightline.plans.reports import cleaned, upsert_latest_reports
 from sightline.session import fresh_path
 from sightline.sources import models, tables
 
@@ -138,6 +138,58 @@ def yearly_cluster_counts(spark: SparkSession, folder: str, model_id: int = 1) -
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
+CLUSTER_DRIFT_BY_YEAR_SQL = f"""
+WITH {TAGGED_FEED_CTE}, {CLEAN_CTE}, {nearest_centre_cte(1)},
+means AS (SELECT label, CAST(year(ts) AS INTEGER) AS year, count(*)::BIGINT AS n, avg(longitude) AS x, avg(latitude) AS y
+          FROM assigned GROUP BY 1, 2)
+SELECT label, year, n, x AS mean_longitude, y AS mean_latitude, sqrt((x - lag(x) OVER w) ** 2 + (y - lag(y) OVER w) ** 2) AS drift
+FROM means WINDOW w AS (PARTITION BY label ORDER BY year)
+"""
+
+
+def cluster_drift_by_year(spark: SparkSession, folder: str, model_id: int = 1) -> DataFrame:
+    """Per cluster and event year the mean location of its reports, and how far it moved since the year before.
+
+    ``drift`` is a planar distance in degrees. Years without reports are skipped; a
+    cluster's first year has none. Only the yearly means are put in order.
+    """
+    means = assigned_reports(spark, folder, model_id).groupBy("label", F.year("ts").alias("year")).agg(
+        F.count("*").alias("n"), F.avg("longitude").alias("mean_longitude"), F.avg("latitude").alias("mean_latitude"))
+    by_year = Window.partitionBy("label").orderBy("year")
+    moved = [F.col(c) - F.lag(c).over(by_year) for c in ("mean_longitude", "mean_latitude")]
+    return means.withColumn("drift", F.sqrt(moved[0] * moved[0] + moved[1] * moved[1]))
+
+
+DAILY_CLUSTER_BURSTS_SQL = f"""
+WITH {TAGGED_FEED_CTE}, {CLEAN_CTE}, {LATEST_CTE}, {nearest_centre_cte(1, "latest")},
+days AS (SELECT label, CAST(ts AS DATE) AS day, count(*)::BIGINT AS n FROM assigned GROUP BY 1, 2),
+before AS (SELECT d.label, d.day, d.n, coalesce(b.n, 0) AS m FROM days d CROSS JOIN range(1, 29) AS r(ago)
+           LEFT JOIN days b ON b.label = d.label AND b.day = d.day - CAST(ago AS INTEGER))
+SELECT label, day, n, avg(m) AS usual, stddev_samp(m) AS spread,
+       CASE WHEN max(m) > min(m) THEN (n - avg(m)) / stddev_samp(m) END AS score
+FROM before GROUP BY label, day, n
+"""
+
+
+def daily_cluster_bursts(spark: SparkSession, folder: str, model_id: int = 1, days: int = 28) -> DataFrame:
+    """Per cluster and day, how far the number of reports exceeds that of the ``days`` days before.
+
+    ``usual`` and ``spread`` are mean and sample deviation of the daily numbers
+    before, days without reports counting as 0; ``score`` is the excess in spreads,
+    null when there is no spread. A report delivered several times counts once. A
+    window sees daily counts only, at most one row per calendar day and cluster.
+    """
+    centres = centre_ops.model_centres(tables.centroid_sets(spark, folder), model_id)
+    counts = centre_ops.assign(upsert_latest_reports(spark, folder), centres).groupBy(
+        "label", F.to_date("ts").alias("day")).agg(F.count("*").alias("n"))
+    before = Window.partitionBy("label").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    total, squares = (F.coalesce(F.sum(v).over(before), F.lit(0)) for v in (F.col("n"), F.col("n") * F.col("n")))
+    # Whole numbers up to the division, so equal days have no spread at all.
+    spread = F.sqrt((days * squares - total * total) / (days * (days - 1)))
+    return counts.select("label", "day", "n", (total / days).alias("usual"), spread.alias("spread")).withColumn(
+        "score", F.when(F.col("spread") > 0, (F.col("n") - F.col("usual")) / F.col("spread")))
+
+
 FARTHEST_REPORTS_FROM_CENTRES_SQL = f"""
 WITH {TAGGED_FEED_CTE}, {CLEAN_CTE}, {nearest_centre_cte(1)}
 SELECT CAST(row_number() OVER (ORDER BY sq_distance DESC, report_id, longitude, latitude) AS INTEGER) AS rank,

@@ -17,7 +17,8 @@ from sightline.functions import parse
 from sightline.operators import cleaning, ordering, versions
 from sightline.operators.medians import exact_medians
 from sightline.operators.nearby import count_nearby
-from sightline.plans._sql import CLEAN_CTE, GAPS_CTE, TAGGED_FEED_CTE
+from sightline.operators.tiles import density_tiles
+from sightline.plans._sql import CLEAN_CTE, GAPS_CTE, LATEST_CTE, TAGGED_FEED_CTE
 from sightline.session import fresh_path, materialise
 from sightline.sources import csv, tables
 
@@ -348,3 +349,20 @@ def count_nearby_reports(spark: SparkSession, folder: str, degrees: float = 0.5,
     """
     latest = upsert_latest_reports(spark, folder).select("report_id", "ts", "longitude", "latitude")
     return count_nearby(latest, degrees, hours).select("report_id", "ts", "n_near")
+
+
+REPORT_DENSITY_TILES_SQL = f"""
+WITH {TAGGED_FEED_CTE}, {CLEAN_CTE}, {LATEST_CTE}
+SELECT z::INTEGER AS zoom, floor(2**z * (longitude + 180) / 360)::INTEGER AS x,
+  floor(2**z * (1 - asinh(tan(radians(latitude))) / pi()) / 2)::INTEGER AS y, count(*)::BIGINT AS n
+FROM latest, range(13) AS r(z)
+WHERE latitude BETWEEN -85.05 AND 85.05 AND longitude >= -180 AND longitude < 180 GROUP BY ALL
+"""
+
+
+def report_density_tiles(spark: SparkSession, folder: str, deepest: int = 12) -> DataFrame:
+    """Count the reports in every map tile at every zoom level, for a web map that shows where they concentrate.
+
+    A report delivered several times counts once, in its latest version.
+    """
+    return density_tiles(upsert_latest_reports(spark, folder), deepest)

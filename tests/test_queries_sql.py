@@ -20,6 +20,7 @@ CHECKED = [
     (reports, "longest_quiet_periods"),
     (reports, "monthly_gap_profile"),
     (reports, "count_nearby_reports"),
+    (reports, "report_density_tiles"),
     (reports, "duplicate_report_audit"),
     (reports, "upsert_latest_reports"),
     (centroids, "explode_centroid_coordinates"),
@@ -28,6 +29,7 @@ CHECKED = [
     (centroids, "report_cluster_counts"),
     (centroids, "state_cluster_counts"),
     (centroids, "yearly_cluster_counts"),
+    (centroids, "daily_cluster_bursts"),
     (centroids, "farthest_reports_from_centres"),
     (centroids, "cluster_cost_given_models"),
     (centroids, "join_report_centroids"),
@@ -72,3 +74,11 @@ def test_query_matches_reference_sql(spark, folder, duck, module, name):
     sql = getattr(module, name.upper() + "_SQL")
     want = Counter(tuple(norm(x) for x in r) for r in duck.execute(sql).fetchall())
     assert got == want
+
+
+def test_cluster_drift_matches_reference_sql(spark, folder, duck):
+    # Means of a few reports often end in a 5 just where rounding would cut, so they are compared by distance.
+    got = {tuple(r[:3]): tuple(r[3:]) for r in centroids.cluster_drift_by_year(spark, folder).collect()}
+    want = {r[:3]: r[3:] for r in duck.execute(centroids.CLUSTER_DRIFT_BY_YEAR_SQL).fetchall()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k], abs=1e-9) for k in got)
