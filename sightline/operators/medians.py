@@ -1,8 +1,8 @@
-"""Exact medians of groups of any size."""
+"""Exact medians and other ranked values of groups of any size."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,12 +13,21 @@ from sightline.session import materialise
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The exact median of ``value`` in each group: ``keys``, ``n`` (rows with a value) and ``median``.
 
-    The median is the middle value, or the mean of the two middle ones. Equal
-    values of a group are counted first; the counts are then cut into sorted
-    ranges, so a group with most of the rows is spread over many tasks. Running
-    sums in a range, after those of the group's earlier ranges, give each value
-    its ranks. NULL values are left out; NULL keys form a group. ``keys`` must not
-    be called n or median.
+    The median is the middle value, or the mean of the two middle ones. NULL
+    values are left out; NULL keys form a group. ``keys`` must not be called n or median.
+    """
+    middle = values_at_ranks(rows, keys, value, {"_low": "(n - 1) div 2", "_high": "n div 2"})
+    return middle.select(*keys, "n", ((F.col("_low") + F.col("_high")) / 2).alias("median"))
+
+
+def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str]) -> DataFrame:
+    """The values that stand at given ranks of each group: ``keys``, ``n`` and one column for each of ``ranks``.
+
+    ``ranks`` maps column names to SQL expressions over ``n``, the group's rows with
+    a value; ranks count from 0. Equal values of a group are counted first; the
+    counts are then cut into sorted ranges, so a group with most of the rows is
+    spread over many tasks. Running sums in a range, after those of the group's
+    earlier ranges, give each value its ranks.
     """
     keys = list(keys)
     counts = rows.filter(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_value")).agg(F.count("*").alias("_rows"))
@@ -38,4 +47,4 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     def at(place: str) -> Column:
         return F.max(F.when((end > F.expr(place)) & (end - F.col("_rows") <= F.expr(place)), F.col("_value")))
 
-    return ranked.groupBy(*keys, "n").agg(((at("(n - 1) div 2") + at("n div 2")) / 2).alias("median"))
+    return ranked.groupBy(*keys, "n").agg(*(at(place).alias(name) for name, place in ranks.items()))

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from sightline.functions import vectors
 from sightline.operators import centres as centre_ops
+from sightline.operators.outlines import cluster_outlines
 from sightline.plans._sql import CLEAN_CTE, LABELED_CTE, LATEST_CTE, TAGGED_FEED_CTE, nearest_centre_cte
 from sightline.plans.reports import cleaned, upsert_latest_reports
-from sightline.session import fresh_path
-from sightline.sources import models, tables
+from sightline.session import fresh_path, materialise
+from sightline.sources import geojson, models, tables
 
 # --- reshaping stored centres -------------------------------------------------
 
@@ -190,6 +191,30 @@ def daily_cluster_bursts(spark: SparkSession, folder: str, model_id: int = 1, da
         "score", F.when(F.col("spread") > 0, (F.col("n") - F.col("usual")) / F.col("spread")))
 
 
+def publish_cluster_map(spark: SparkSession, folder: str, model_id: int = 1, share: float = 0.95,
+                        out_dir: str | None = None) -> DataFrame:
+    """Publish a saved model's clusters as a map layer: outline, centre and number of reports of each.
+
+    An outline holds the ``share`` of a cluster's reports that lie nearest to its
+    centre (see :func:`sightline.operators.outlines.cluster_outlines`), so a few
+    reports with a wrong sign don't stretch it. Writes the table (``clusters/``) and
+    ``clusters.geojson``, which has an outline and a centre for each cluster with its
+    label and ``n``.
+    """
+    root = out_dir or fresh_path(spark, "cluster_map")
+    centres = centre_ops.model_centres(tables.centroid_sets(spark, folder), model_id)
+    outlines = cluster_outlines(centre_ops.assign(cleaned(spark, folder), centres), share)
+    layer = outlines.join(centre_ops.centre_table(spark, centres), "label").select(
+        "label", "n", "n_inner", "centre_longitude", "centre_latitude", "area", "outline")
+    layer = materialise(layer, "clusters", f"{root}/clusters")
+    features = []
+    for row in layer.orderBy("label").collect():
+        features.append(geojson.outline_feature(row.outline, label=row.label, n=row.n))
+        features.append(geojson.feature("Point", [row.centre_longitude, row.centre_latitude], label=row.label, n=row.n))
+    geojson.write_geojson(spark, features, f"{root}/clusters.geojson")
+    return layer
+
+
 FARTHEST_REPORTS_FROM_CENTRES_SQL = f"""
 WITH {TAGGED_FEED_CTE}, {CLEAN_CTE}, {nearest_centre_cte(1)}
 SELECT CAST(row_number() OVER (ORDER BY sq_distance DESC, report_id, longitude, latitude) AS INTEGER) AS rank,

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from sightline.functions import parse
 from sightline.operators import cleaning, ordering, versions
+from sightline.operators.events import event_members
 from sightline.operators.medians import exact_medians
 from sightline.operators.nearby import count_nearby
+from sightline.operators.nearest import borrow_from_nearest
 from sightline.operators.tiles import density_tiles
 from sightline.plans._sql import CLEAN_CTE, GAPS_CTE, LATEST_CTE, TAGGED_FEED_CTE
 from sightline.session import fresh_path, materialise
@@ -351,6 +353,69 @@ def count_nearby_reports(spark: SparkSession, folder: str, degrees: float = 0.5,
     return count_nearby(latest, degrees, hours).select("report_id", "ts", "n_near")
 
 
+GROUP_REPORTS_INTO_EVENTS_SQL = f"""
+WITH RECURSIVE {TAGGED_FEED_CTE}, {CLEAN_CTE}, {LATEST_CTE},
+links AS (SELECT a.report_id AS a, b.report_id AS b FROM latest a JOIN latest b
+  ON b.ts BETWEEN a.ts - INTERVAL 60 MINUTE AND a.ts + INTERVAL 60 MINUTE
+  AND (a.longitude - b.longitude) * (a.longitude - b.longitude) + (a.latitude - b.latitude) * (a.latitude - b.latitude) <= 0.0625),
+reached AS (SELECT report_id AS a, report_id AS b FROM latest UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a),
+members AS (SELECT a AS report_id, min(b) AS event_id FROM reached GROUP BY a)
+SELECT event_id, count(*)::BIGINT AS n_reports, min(ts) AS first_ts, max(ts) AS last_ts,
+  avg(longitude) AS longitude, avg(latitude) AS latitude
+FROM members JOIN latest USING (report_id) GROUP BY event_id
+"""
+
+
+def group_reports_into_events(spark: SparkSession, folder: str, degrees: float = 0.25, minutes: float = 60.0,
+                              out_dir: str | None = None) -> DataFrame:
+    """Group reports of the same sighting into events, to count events and find those with many witnesses.
+
+    Reports within ``degrees`` and ``minutes`` of each other belong together, and so
+    do reports that a chain of such pairs connects, across days and state borders. A
+    report delivered several times counts once, in its latest version. Writes the
+    event of every report (``members/``) and returns one row per event, named after
+    its least report id, with its size, times and mean location (``events/``).
+    """
+    root = out_dir or fresh_path(spark, "report_events")
+    latest = upsert_latest_reports(spark, folder).select("report_id", "ts", "longitude", "latitude")
+    members = materialise(event_members(latest, degrees, minutes), "members", f"{root}/members")
+    events = members.groupBy("event_id").agg(
+        F.count("*").alias("n_reports"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.avg("longitude").alias("longitude"), F.avg("latitude").alias("latitude"))
+    return materialise(events, "events", f"{root}/events")
+
+
+RECOVER_REPORTS_WITHOUT_STATE_SQL = f"""
+WITH {TAGGED_FEED_CTE}, {CLEAN_CTE},
+stateless AS (SELECT *, row_number() OVER () AS i FROM tagged
+  WHERE reject_reason = 'no_state' AND trim(shape) <> '' AND duration_value <> 0 AND latitude_value <> 0 AND longitude_value IS NOT NULL),
+pairs AS (
+  SELECT s.i, c.state, (s.longitude_value - c.longitude) * (s.longitude_value - c.longitude)
+                     + (s.latitude_value - c.latitude) * (s.latitude_value - c.latitude) AS d FROM stateless s, clean c),
+nearest AS (SELECT i, state, d FROM (SELECT *, row_number() OVER (PARTITION BY i ORDER BY d, state) AS rn FROM pairs) WHERE rn = 1)
+SELECT report_id, ts, n.state, shape, duration_value AS duration, latitude_value AS latitude, longitude_value AS longitude,
+  d AS sq_distance
+FROM stateless s LEFT JOIN nearest n USING (i)
+"""
+
+
+def recover_reports_without_state(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Win back reports that only lack a state, by giving each the state of the nearest cleaned report.
+
+    ``sq_distance`` tells how far away that report is, in squared degrees; there is
+    no limit on it. Recovered reports lend their state to no other. Writes the
+    cleaned table (``cleaned/``) and, next to it, the recovered reports
+    (``recovered/``), which are returned.
+    """
+    root = out_dir or fresh_path(spark, "recover_reports_without_state")
+    tagged = cleaning.tag_reports(tables.report_feed(spark, folder))
+    kept = materialise(cleaning.kept_rows(tagged).select(*REPORT_COLUMNS), "cleaned", f"{root}/cleaned")
+    # With any state at all, these rows pass every rule.
+    stateless = cleaning.kept_rows(tagged.filter(F.col("reject_reason") == "no_state").withColumn("state", F.lit("?"))).drop("state")
+    recovered = borrow_from_nearest(stateless, kept.select("state", "longitude", "latitude"), "state")
+    return materialise(recovered.select(*REPORT_COLUMNS, "sq_distance"), "recovered", f"{root}/recovered")
+
+
 REPORT_DENSITY_TILES_SQL = f"""
 WITH {TAGGED_FEED_CTE}, {CLEAN_CTE}, {LATEST_CTE}
 SELECT z::INTEGER AS zoom, floor(2**z * (longitude + 180) / 360)::INTEGER AS x,

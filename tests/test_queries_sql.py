@@ -20,6 +20,8 @@ CHECKED = [
     (reports, "longest_quiet_periods"),
     (reports, "monthly_gap_profile"),
     (reports, "count_nearby_reports"),
+    (reports, "group_reports_into_events"),
+    (reports, "recover_reports_without_state"),
     (reports, "report_density_tiles"),
     (reports, "duplicate_report_audit"),
     (reports, "upsert_latest_reports"),
