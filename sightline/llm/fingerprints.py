@@ -4,6 +4,11 @@ A window of K bytes is an anchor when the least hash among its inner substrings
 of S bytes stands at one of its two edges. That depends on the window alone, so
 the same passage gives the same anchors wherever it stands, and the anchors of a
 text pieced together from known texts are theirs plus those across the joint.
+
+A fingerprint lists anchors in the order of their first places, and two of them
+are compared in that order: passages that moved count as changed. Texts with many
+anchors keep only those with low hashes. The choice depends on the hash alone, so
+it falls on the same passages in every text.
 """
 
 from __future__ import annotations
@@ -17,6 +22,9 @@ from pyspark.sql import functions as F
 K = 12
 S = 5
 _BLOCK = 1 << 16
+# A fingerprint holds half to all of this many anchors if the text has them, give or take chance.
+ANCHORS = 64
+_HASHES = 1 << 24
 
 
 def _let(value: Column, body) -> Column:
@@ -58,21 +66,45 @@ def anchors(text: Column) -> Column:
     ))).otherwise(F.array().cast("array<bigint>")))
 
 
-def _hashes(found: Column, text: Column) -> Column:
-    """Distinct anchor hashes in order of place; a text without anchors counts as one, an empty one as none."""
-    return (F.when(F.size(found) > 0, F.array_distinct(F.transform(found, lambda a: a.bitwiseAND(F.lit(0xFFFFFFFF)))))
-            .when(F.octet_length(text) > 0, F.array(F.xxhash64(text).bitwiseAND(F.lit(0xFFFFFFFF))))
-            .otherwise(F.array().cast("array<bigint>")))
+def _low(hashes: Column, halvings: Column) -> Column:
+    """The hashes in the lowest part of their range, which is halved ``halvings`` times."""
+    return F.filter(hashes, lambda h: h * F.pow(F.lit(2.0), halvings) < _HASHES)
+
+
+def _sketch(found: Column, text: Column) -> Column:
+    """Halvings and kept anchor hashes in order of place; a text without anchors counts as one, an empty one as none."""
+    every = (F.when(F.size(found) > 0, F.array_distinct(F.transform(found, lambda a: a.bitwiseAND(F.lit(_HASHES - 1)))))
+             .when(F.octet_length(text) > 0, F.array(F.xxhash64(text).bitwiseAND(F.lit(_HASHES - 1))))
+             .otherwise(F.array().cast("array<bigint>")))
+
+    def kept(hashes: Column) -> Column:
+        halvings = F.ceil(F.log2(F.greatest(F.size(hashes) / ANCHORS, F.lit(1.0)))).cast("int")
+        return _let(halvings, lambda n: F.struct(n.alias("halvings"), _low(hashes, n).alias("hashes")))
 
+    return _let(every, kept)
 
-def _render(hashes: Column) -> Column:
-    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
+
+def _render(sketch: Column) -> Column:
+    digits = F.array_join(F.transform(sketch["hashes"], lambda h: F.lpad(F.hex(h), 6, "0")), "")
+    coded = F.base64(F.unhex(F.concat(F.lpad(F.hex(sketch["halvings"]), 2, "0"), digits)))
+    # Spark may break long base64 into lines.
+    return F.when(F.size(sketch["hashes"]) == 0, "").otherwise(F.translate(coded, "\r\n", ""))
 
 
 def _likeness(a: Column, b: Column) -> Column:
-    """Share of anchors in common, of the mean number; two empty texts are alike."""
-    both = F.size(a) + F.size(b)
-    return F.when(both == 0, 1.0).otherwise(2.0 * F.size(F.array_intersect(a, b)) / both)
+    """One less the share of anchors that must be put in, taken out or replaced to make one fingerprint the other."""
+    halvings = F.greatest(a["halvings"], b["halvings"])
+
+    def letters(sketch: Column) -> Column:
+        # One character for each anchor, so that the edit distance of texts compares anchors; 15 bits avoid surrogates.
+        codes = F.transform(_low(sketch["hashes"], halvings), lambda h: F.lpad(F.hex(h.bitwiseAND(F.lit(0x7FFF))), 4, "0"))
+        return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+
+    def compared(pair: Column) -> Column:
+        longer = F.greatest(F.char_length(pair["a"]), F.char_length(pair["b"]))
+        return F.when(longer == 0, 0.0).otherwise(1.0 - F.levenshtein(pair["a"], pair["b"]) / longer)
+
+    return F.when(a == b, 1.0).otherwise(_let(F.struct(letters(a).alias("a"), letters(b).alias("b")), compared))
 
 
 def _with_next(documents: DataFrame, buckets: int) -> DataFrame:
@@ -107,12 +139,14 @@ def fingerprint_documents(documents: DataFrame, buckets: int | None = None) -> D
     The edited text keeps a document's code points but for the last half of them
     (rounded down), in whose place come as many from the start of the next
     document, or all if it is shorter. Returns doc_id, n_chars, edited_sha256,
-    fingerprint and edited_fingerprint (8 hex digits for each anchor), and
-    near_edited and near_next, the likeness of the fingerprint to the edited
-    text's and to the next document's, from 0 to 1.
+    fingerprint and edited_fingerprint (base64 of one byte that tells how often the
+    range of hashes was halved, and three bytes for each anchor), and near_edited
+    and near_next, the likeness of the fingerprint to the edited text's and to the
+    next document's, from 0 to 1.
 
     A null text is empty and has an empty fingerprint; texts without an anchor
-    count as one anchor; a single document follows itself. Repeated doc_ids
+    count as one anchor; a passage that a text repeats counts once, where it first
+    stands; a single document follows itself. Repeated doc_ids
     should not occur, as what follows them is then settled by their text, and
     repeated rows of a range's highest id are each copied. Other columns are ignored.
     """
@@ -143,9 +177,9 @@ def _result(paired: DataFrame) -> DataFrame:
     edited = F.concat("head", "tail")
     hashed = cut.select(
         "doc_id", "n_chars", F.sha2(edited, 256).alias("edited_sha256"),
-        _hashes(F.col("anchors"), F.col("text")).alias("own"),
-        _hashes(F.col("next_anchors"), F.col("next_text")).alias("following"),
-        _let(merged, lambda m: _hashes(m, edited)).alias("edited"))
+        _sketch(F.col("anchors"), F.col("text")).alias("own"),
+        _sketch(F.col("next_anchors"), F.col("next_text")).alias("following"),
+        _let(merged, lambda m: _sketch(m, edited)).alias("edited"))
     return hashed.select(
         "doc_id", "n_chars", "edited_sha256", _render(F.col("own")).alias("fingerprint"),
         _render(F.col("edited")).alias("edited_fingerprint"),

@@ -1,5 +1,6 @@
 """Corpus operators against brute force on small rows; all texts here are made up for the tests."""
 
+import base64
 import hashlib
 import os
 import re
@@ -10,6 +11,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -111,6 +113,52 @@ def test_fingerprints_of_short_texts(spark):
     assert all(0 < r.near_edited < 1 for r in fingerprints.fingerprint_documents(rows, buckets=1).collect())
 
 
+def sketch_by_hand(text):
+    """Halvings and anchor hashes of a text, from the definition of an anchor."""
+    raw = (text or "").encode()
+    k, s = fingerprints.K, fingerprints.S
+    inner = [(np.uint64(xxhash.xxh64_intdigest(raw[i: i + s], 42) << 20 & (1 << 64) - 1).astype(np.int64), i) for i in range(len(raw) - s + 1)]
+    found = []
+    for i in range(len(raw) - k + 1):
+        if min(inner[i: i + k - s + 1])[1] in (i, i + k - s):
+            found.append(xxhash.xxh64_intdigest(raw[i: i + k], 42) & 0xFFFFFF)
+    found = list(dict.fromkeys(found)) or [xxhash.xxh64_intdigest(raw, 42) & 0xFFFFFF] * bool(raw)
+    halvings = max(0, int(np.ceil(np.log2(max(len(found), 1) / fingerprints.ANCHORS))))
+    return halvings, [h for h in found if h < 0x1000000 >> halvings]
+
+
+def likeness_by_hand(a, b):
+    if a == b:
+        return 1.0
+    x, y = ([h for h in s[1] if h < 0x1000000 >> max(a[0], b[0])] for s in (a, b))
+    row = list(range(len(y) + 1))
+    for i, h in enumerate(x, 1):
+        before, row = row, [i]
+        for j, g in enumerate(y, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (h != g)))
+    return 1 - row[-1] / max(len(x), len(y)) if x or y else 0.0
+
+
+def test_fingerprints_by_hand(spark):
+    words = np.random.default_rng(2).integers(0, 5000, 30_000)
+    long = " ".join(f"w{w}" for w in words)
+    halves = " ".join(f"w{w}" for w in words[:300]), " ".join(f"w{w}" for w in words[300:600])
+    texts = [*TEXTS, long, long[:70_000], " ".join(halves), " ".join(halves[::-1]), "漢字仮名交じり文" * 40]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(fingerprints.fingerprint_documents(rows, buckets=3))
+    for i, text in enumerate(texts):
+        text, following = text or "", texts[i - 1] or ""
+        half = len(text) // 2
+        own, edited = sketch_by_hand(text), sketch_by_hand(text[: len(text) - half] + following[:half])
+        coded = b"".join([bytes([own[0]]), *(h.to_bytes(3, "big") for h in own[1])]) if own[1] else b""
+        assert got[i].fingerprint == base64.b64encode(coded).decode()
+        assert got[i].near_edited == pytest.approx(likeness_by_hand(own, edited), abs=1e-9)
+        assert got[i].near_next == pytest.approx(likeness_by_hand(own, sketch_by_hand(following)), abs=1e-9)
+    assert len(got[len(TEXTS)].fingerprint) < 500 and 0.3 < got[len(TEXTS)].near_edited < 0.7
+    # The same passages in another order are no copy.
+    assert got[len(TEXTS) + 3].near_next < 0.6
+
+
 def test_license_places(documents, empty):
     got = by_id(licenses.scan_licenses(documents))
     assert got[30][1:7] == (10, 2, 3, 5, "cc-by,mit", "cc-by,cc-by-nc,mit")
