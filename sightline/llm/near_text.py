@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.components import components, spanning
+from sightline.llm.components import spanning
 from sightline.llm.words import mix, text_slices, word_hashes
+from sightline.operators.components import components
 from sightline.session import materialise
 
 ROWS = 4

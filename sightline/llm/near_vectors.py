@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.components import components, spanning
+from sightline.llm.components import spanning
+from sightline.operators.components import components
 from sightline.session import materialise
 
 TILE_ROWS = 4096
