@@ -11,8 +11,9 @@ from sightline.functions.geometry import squared_distance
 from sightline.operators.nearby import BLOCK_ROWS, meet_in_cells
 from sightline.session import materialise
 
-# Cell widths in degrees, tried in order; None puts all that is left into one cell.
-WIDTHS = (0.25, 1.0, 4.0, 16.0, 64.0, 256.0, None)
+# Cell widths in degrees, tried in rising order; None puts all that is left into one cell.
+WIDTHS = (*(4.0 ** i for i in range(-10, 5)), None)
+CROWD = 500  # the search starts with cells that hold no more donors than this
 
 
 def borrow_from_nearest(rows: DataFrame, donors: DataFrame, column: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -24,7 +25,8 @@ def borrow_from_nearest(rows: DataFrame, donors: DataFrame, column: str, block_r
 
     A place looks for donors in its own cell and those around it. What it finds
     within the width of a cell is the nearest; other places look again among wider
-    cells, so only places far from all donors ever meet many of them.
+    cells. The denser the donors, the smaller the first cells, so a place among
+    many donors meets few of them, however many there are.
     """
     place = ["longitude", "latitude"]
     known = materialise(donors.groupBy(*place).agg(F.min(column).alias("value")).toDF("x", "y", "value"), "donor_places")
@@ -32,7 +34,7 @@ def borrow_from_nearest(rows: DataFrame, donors: DataFrame, column: str, block_r
     if known.isEmpty() or seeking.isEmpty():
         return rows.withColumns({column: F.lit(None).cast(donors.schema[column].dataType), "sq_distance": F.lit(None).cast("double")})
     found = []
-    for width in WIDTHS:
+    for width in WIDTHS[_first_width(known):]:
         best = materialise(_best_in_reach(seeking, known, width, block_rows), "nearest_donors")
         if width is not None:
             # Just under the width, so rounding can't hide a nearer donor two cells away.
@@ -45,6 +47,17 @@ def borrow_from_nearest(rows: DataFrame, donors: DataFrame, column: str, block_r
     return rows.join(nearest, place).select(*rows.columns, F.col("best.value").alias(column), "best.sq_distance")
 
 
+def _first_width(known: DataFrame) -> int:
+    """Position of the widest width, 0.25 degrees at most, whose cells are not crowded with donors."""
+    at = WIDTHS.index(0.25)
+    while at:
+        cells = known.groupBy(*(F.floor(F.col(c) / WIDTHS[at]) for c in ("x", "y"))).count()
+        if cells.agg(F.max("count")).first()[0] <= CROWD:
+            break
+        at -= 1
+    return at
+
+
 def _best_in_reach(seeking: DataFrame, known: DataFrame, width: float | None, block_rows: int) -> DataFrame:
     """For each place the nearest donor of its own and the surrounding cells, if any: longitude, latitude, best."""
     def cell(value: str) -> Column:

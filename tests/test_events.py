@@ -8,6 +8,7 @@ import pytest
 
 from sightline.operators.centres import assign
 from sightline.operators.events import event_members
+from sightline.operators import nearest
 from sightline.operators.nearest import borrow_from_nearest
 from sightline.operators.outlines import cluster_outlines, hull
 from sightline.plans import centroids
@@ -51,6 +52,23 @@ def test_nearest_donor_near_and_far(spark, block_rows):
     assert borrow_from_nearest(wanted.limit(0), offered, "state").count() == 0
 
 
+def test_a_place_among_many_donors_meets_few(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    donors = [(f"s{i % 7}", float(x), float(y)) for i, (x, y) in enumerate(random.random((8000, 2)) * 0.2)]
+    rows = [(i, float(x), float(y)) for i, (x, y) in enumerate(random.random((50, 2)) * 0.2)]
+    meet, met = nearest.meet_in_cells, []
+
+    def counted(*args):
+        met.append(meet(*args).count())
+        return meet(*args)
+
+    monkeypatch.setattr(nearest, "meet_in_cells", counted)
+    got = borrow_from_nearest(spark.createDataFrame(rows, "id long, longitude double, latitude double"),
+                              spark.createDataFrame(donors, "state string, longitude double, latitude double"), "state")
+    assert {r.id: r.state for r in got.collect()} == {i: min(((x - a) ** 2 + (y - b) ** 2, s) for s, a, b in donors)[1] for i, x, y in rows}
+    assert sum(met) < len(rows) * len(donors) / 4
+
+
 def cross(o, a, b):
     return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
 
