@@ -151,12 +151,16 @@ def held_out(parts: int, part: int) -> Column:
     return F.crc32(F.col("doc_id").cast("long").cast("string").cast("binary")) % parts == part
 
 
+def known_labels(labels: DataFrame, label: str, hold_out: tuple[int, int]) -> DataFrame:
+    """doc_id and label (0 or 1) of every document that may be learned from."""
+    return (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
+            .filter(F.col("label").isin(0, 1) & ~held_out(*hold_out))
+            .groupBy("doc_id").agg(F.max("label").alias("label")))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, hold_out: tuple[int, int], rows: int) -> DataFrame:
     """doc_id, text and label (0 or 1) of at most ``rows`` documents that may be learned from, picked by a hash of their id."""
-    known = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
-             .filter(F.col("label").isin(0, 1) & ~held_out(*hold_out))
-             .groupBy("doc_id").agg(F.max("label").alias("label"))
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    known = known_labels(labels, label, hold_out).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(known), "doc_id")
 
 

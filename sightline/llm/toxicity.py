@@ -8,20 +8,22 @@ words are pooled to their greatest response in the text, wherever it stands.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.quality import held_out, labelled_sample, text_scores
+from sightline.llm.quality import held_out, known_labels, text_scores
 from sightline.llm.words import LOWER_CODES, span_hashes, text_slices, word_spans
 from sightline.session import materialise
 
-SAMPLE_ROWS = 12_000
+PART_ROWS = 12_000  # labelled texts that learn together between two averages
 THRESHOLD = 0.7
 HOLD_OUT = (3, 1)
 BITS = 16
@@ -63,6 +65,23 @@ class TextNetwork:
                    np.zeros((len(WIDTHS), filters), np.float32),
                    random.normal(0, 0.4, len(WIDTHS) * filters).astype(np.float32), -1.0)
 
+    def copy(self) -> TextNetwork:
+        return TextNetwork(self.embeddings.copy(), [f.copy() for f in self.filters], self.bias.copy(), self.output.copy(), self.constant)
+
+    def dense_rows(self) -> np.ndarray:
+        """All weights but the embeddings, in rows of an embedding's length."""
+        flat = np.concatenate([*(f.ravel() for f in self.filters), self.bias.ravel(), self.output, [self.constant]])
+        width = self.embeddings.shape[2]
+        return np.append(flat, np.zeros(-len(flat) % width)).reshape(-1, width)
+
+    def set_dense(self, rows: np.ndarray) -> None:
+        """Take the weights from :meth:`dense_rows`."""
+        flat, at = rows.ravel(), 0
+        for weights in (*self.filters, self.bias, self.output):
+            weights[...] = flat[at: at + weights.size].reshape(weights.shape)
+            at += weights.size
+        self.constant = float(flat[at])
+
     def responses(self, words: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
         """Response of every filter of each width from each word on, within the rows that end before ``ends``."""
         closing = np.concatenate([ends - i for i in range(1, _PAD + 1)])
@@ -100,38 +119,41 @@ def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     pa.array(np.bincount(at, labels[seen >> BITS]).astype(np.int64))], names=["table", "bucket", "texts", "ones"])
 
 
-def telling_buckets(sample: DataFrame, deviations: float = 4.0) -> np.ndarray:
+def telling_buckets(known: DataFrame, deviations: float = 4.0) -> np.ndarray:
     """Which buckets of each table are in labelled texts (text, label) far more or far less often than chance.
 
     The others keep a zero embedding: with few labels the network would learn
-    texts by heart from words that occur once.
+    texts by heart from words that occur once. With many labels even the most
+    common words differ from chance, so the difference must also be a large one.
     """
-    total = sample.agg(F.count("*").alias("n"), F.avg("label").alias("rate")).first()
+    total = known.agg(F.count("*").alias("n"), F.avg("label").alias("rate")).first()
     found = np.zeros((TABLES, 1 << BITS), bool)
     if total.n:
         chance = F.col("texts") * total.rate
         telling = (
-            sample.select("text", "label").mapInArrow(_bucket_counts, "table int, bucket int, texts long, ones long")
+            known.select("text", "label").mapInArrow(_bucket_counts, "table int, bucket int, texts long, ones long")
             .groupBy("table", "bucket").agg(F.sum("texts").alias("texts"), F.sum("ones").alias("ones"))
-            .filter((F.col("bucket") > 0) & (F.abs(F.col("ones") - chance) > deviations * F.sqrt(chance * (1 - total.rate)) + 1))
+            .filter((F.col("bucket") > 0) & (F.abs(F.col("ones") - chance) > F.greatest(
+                deviations * F.sqrt(chance * (1 - total.rate)) + 1, chance * (1 - total.rate) / 2)))
             .select("table", "bucket").toPandas())
         found[telling["table"], telling["bucket"]] = True
     return found
 
 
-def fit_network(codes: np.ndarray, first: np.ndarray, labels: np.ndarray, telling: np.ndarray, epochs: int = 5, batch: int = 48,
-                rate: float = 0.01, seed: int = 5) -> TextNetwork:
-    """Train by Adam on the log loss. Only the words that a filter pooled pass a gradient on."""
-    model, random, step = TextNetwork.start(seed), np.random.default_rng(seed), 0
-    if not len(labels):
-        return model
-    model.embeddings[~telling] = 0
-    dense = [*model.filters, model.bias, model.output]
-    moments = [(np.zeros_like(p), np.zeros_like(p)) for p in (*dense, model.embeddings)]
-    constant = [0.0, 0.0]
-    for epoch in range(epochs):
-        order = random.permutation(len(labels))
-        pace = rate * (1 - epoch / epochs)
+class Training:
+    """Adam on the log loss for one part of the texts. Only the words that a filter pooled pass a gradient on."""
+
+    def __init__(self, model: TextNetwork, telling: np.ndarray):
+        self.model, self.telling, self.step = model, telling, 0
+        self.met = np.zeros_like(telling)
+        self.dense = [*model.filters, model.bias, model.output]
+        self.moments = [(np.zeros_like(p), np.zeros_like(p)) for p in (*self.dense, model.embeddings)]
+        self.constant = [0.0, 0.0]
+
+    def learn(self, codes: np.ndarray, first: np.ndarray, labels: np.ndarray, order: np.ndarray, pace: float,
+              batch: int = 48) -> None:
+        """Go once through the texts in the given order."""
+        model, constant = self.model, self.constant
         for at in range(0, len(order), batch):
             rows = order[at: at + batch]
             sizes = first[rows + 1] - first[rows]
@@ -161,37 +183,85 @@ def fit_network(codes: np.ndarray, first: np.ndarray, labels: np.ndarray, tellin
                     touched.append(reached)
                     passed.append(slope[:, None] * filters[j].T[column])
                 slopes.append(filter_slope)
-            step += 1
-            decay = np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
+            self.step += 1
+            decay = np.sqrt(1 - 0.999 ** self.step) / (1 - 0.9 ** self.step)
             for parameter, slope, (mean, square) in zip(
-                    dense, [*slopes, bias_slope, error @ pooled], moments, strict=False):
+                    self.dense, [*slopes, bias_slope, error @ pooled], self.moments, strict=False):
                 mean += 0.1 * (slope - mean)
                 square += 0.001 * (slope ** 2 - square)
                 parameter -= pace * decay * mean / (np.sqrt(square) + 1e-8)
             slope = float(error.sum())
-            constant = [0.9 * constant[0] + 0.1 * slope, 0.999 * constant[1] + 0.001 * slope ** 2]
+            constant[:] = 0.9 * constant[0] + 0.1 * slope, 0.999 * constant[1] + 0.001 * slope ** 2
             model.constant -= pace * decay * constant[0] / (constant[1] ** 0.5 + 1e-8)
             word, passed_on = np.concatenate(touched), np.concatenate(passed)
             for table in range(TABLES):
                 bucket, inverse = np.unique(own[word, table], return_inverse=True)
                 slope = np.zeros((len(bucket), words.shape[1]), np.float32)
                 np.add.at(slope, inverse, passed_on)
-                slope[~telling[table, bucket]] = 0
-                mean, square = (m[table] for m in moments[-1])
+                slope[~self.telling[table, bucket]] = 0
+                self.met[table, bucket] = True
+                mean, square = (m[table] for m in self.moments[-1])
                 mean[bucket] += 0.1 * (slope - mean[bucket])
                 square[bucket] += 0.001 * (slope ** 2 - square[bucket])
                 model.embeddings[table][bucket] -= pace * decay * mean[bucket] / (np.sqrt(square[bucket]) + 1e-8)
+
+
+def _code_rows(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket numbers of all words of a batch, and each row's first word."""
+    own = [np.frombuffer(c, np.uint16).reshape(-1, TABLES) for c in packed.to_pylist()]
+    return np.concatenate(own), np.append(0, np.cumsum([len(c) for c in own])).astype(np.int64)
+
+
+def _learn_part(shared: Broadcast, pace: float, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Learn from the texts of one part, then give the weights that changed, in rows of an embedding's length."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, telling = shared.value
+        training, random = Training(model.copy(), telling), np.random.default_rng(seed)
+        for batch in batches:
+            if batch.num_rows:
+                codes, first = _code_rows(batch.column("codes"))
+                training.learn(codes, first, batch.column("label").to_numpy().astype(float), random.permutation(batch.num_rows), pace)
+        if training.step:
+            place = np.flatnonzero(training.met & telling)
+            dense = training.model.dense_rows()
+            rows = np.vstack([training.model.embeddings.reshape(-1, dense.shape[1])[place], dense])
+            place = np.append(place, telling.size + np.arange(len(dense)))
+            yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), *(pa.array(c.astype(np.float32)) for c in rows.T)],
+                                             names=["place", *(f"w{i}" for i in range(rows.shape[1]))])
+    return run
+
+
+def fit_network(texts: DataFrame, telling: np.ndarray, epochs: int = 5, rate: float = 0.01, seed: int = 5) -> TextNetwork:
+    """Train on all ``texts`` (label, codes): every partition learns by itself, and after each pass their weights are averaged.
+
+    A word's embedding is averaged over the partitions that learned about the word.
+    """
+    model = TextNetwork.start(seed)
+    model.embeddings[~telling] = 0
+    columns = [f"w{i}" for i in range(model.embeddings.shape[2])]
+    for epoch in range(epochs):
+        shared = texts.sparkSession.sparkContext.broadcast((model, telling))
+        found = (texts.select("label", "codes")
+                 .mapInArrow(_learn_part(shared, rate * (1 - epoch / epochs), seed + epoch),
+                             "place int, " + ", ".join(f"{c} float" for c in columns))
+                 .groupBy("place").agg(*(F.avg(c).alias(c) for c in columns)).toPandas().sort_values("place"))
+        shared.unpersist()
+        if found.empty:
+            break
+        place, rows = found["place"].to_numpy(), found[columns].to_numpy(np.float32)
+        words = place < telling.size
+        model.embeddings.reshape(-1, len(columns))[place[words]] = rows[words]
+        model.set_dense(rows[~words])
     return model
 
 
-def language_thresholds(scores: np.ndarray, labels: np.ndarray, languages: np.ndarray) -> dict[str, float]:
-    """For each language the threshold that tells most of its labelled rows right; among equals that nearest the default."""
+def language_thresholds(scored: DataFrame) -> dict[str, float]:
+    """For each language the threshold that tells most of its rows (lang, label, score) right; among equals that nearest the default."""
     grid = np.round(np.arange(0.3, 0.96, 0.05), 2)
+    right = [F.count_if((F.col("score") >= float(t)) == (F.col("label") == 1)) for t in grid]
     found = {}
-    for language in sorted({x for x in languages if x is not None}):
-        own = languages == language
-        right = np.array([((scores[own] >= t) == (labels[own] == 1)).sum() for t in grid])
-        best = grid[right == right.max()]
+    for language, counts in scored.filter("lang is not null").groupBy("lang").agg(F.array(*right)).orderBy("lang").collect():
+        best = grid[np.array(counts) == max(counts)]
         found[language] = float(best[np.abs(best - THRESHOLD).argmin()])
     return found
 
@@ -210,7 +280,7 @@ def telling_words(codes: np.ndarray, first: np.ndarray, telling: np.ndarray) ->
     return codes[kept], np.append(0, np.cumsum(kept))[first]
 
 
-def _sample_codes(telling: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _text_codes(telling: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(1)):
@@ -222,30 +292,39 @@ def _sample_codes(telling: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], I
     return run
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
+def _code_scores(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(0, batch.num_rows, 256):
+                own = batch.slice(row, 256)
+                yield pa.RecordBatch.from_arrays([own.column("lang"), own.column("label"), pa.array(
+                    shared.value.score(*_code_rows(own.column("codes"))))], names=["lang", "label", "score"])
+    return run
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame,
                  hold_out: tuple[int, int] = HOLD_OUT) -> tuple[TextNetwork, dict[str, float]]:
-    """Train on at most ``sample_rows`` labelled documents; returns the network and the thresholds by language."""
-    lang = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"))
-    sample = materialise(labelled_sample(documents, labels, "toxic", hold_out, sample_rows).join(lang, "doc_id")
-                         .select("doc_id", F.col("text").cast("string").alias("text"), "label", "lang"), "toxicity_sample")
-    telling = telling_buckets(sample)
-    found: pd.DataFrame = sample.mapInArrow(
-        _sample_codes(telling), "doc_id long, label int, lang string, codes binary").toPandas().sort_values("doc_id")
-    own = [np.frombuffer(c, np.uint16).reshape(-1, TABLES) for c in found.pop("codes")]
-    codes = np.concatenate([np.zeros((0, TABLES), np.uint16), *own])
-    first = np.append(0, np.cumsum([len(c) for c in own])).astype(np.int64)
-    rows = len(own)
-    del own  # the texts' codes are held once from here on
-    known = found["label"].to_numpy(float)
-    model = fit_network(codes, first, known, telling)
-    scores = np.concatenate([np.zeros(0), *(
-        model.score(codes[first[a]: first[min(a + 256, rows)]], first[a: a + 257] - first[a])
-        for a in range(0, rows, 256))])
-    return model, language_thresholds(scores, known, found["lang"].to_numpy(object))
+    """Train on all labelled documents that aren't held out; returns the network and the thresholds by language."""
+    # Labels grow with the documents, so they are merged, not sent whole to every task.
+    texts = materialise(
+        documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                         F.col("lang").cast("string").alias("lang"))
+        .filter(~held_out(*hold_out)).join(known_labels(labels, "toxic", hold_out).hint("merge"), "doc_id")
+        .select("doc_id", "text", "label", "lang"), "toxicity_texts")
+    telling = telling_buckets(texts)
+    parts = max(1, math.ceil(texts.count() / PART_ROWS))
+    # Every pass reads the same parts in the same order.
+    codes = (texts.mapInArrow(_text_codes(telling), "doc_id long, label int, lang string, codes binary")
+             .repartition(parts).sortWithinPartitions("doc_id").persist(StorageLevel.DISK_ONLY))
+    model = fit_network(codes, telling)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    thresholds = language_thresholds(codes.mapInArrow(_code_scores(shared), "lang string, label int, score double"))
+    codes.unpersist()
+    return model, thresholds
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD,
-                   hold_out: tuple[int, int] = HOLD_OUT, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+                   hold_out: tuple[int, int] = HOLD_OUT) -> DataFrame:
     """Toxicity of every whole text: doc_id, held_out, score from 0 to 1, predicted and flagged.
 
     ``predicted`` is 1 from ``threshold``; ``flagged`` applies the threshold that
@@ -254,7 +333,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, threshold: float = T
     without words; ids without a label, and labels that are null or neither 0 nor
     1, are not learned from; repeated rows give repeated results.
     """
-    model, thresholds = fit_toxicity(documents, labels, sample_rows, hold_out)
+    model, thresholds = fit_toxicity(documents, labels, hold_out)
     shared = documents.sparkSession.sparkContext.broadcast(model)
     rows = documents.select(F.col("text").cast("string").alias("text"), F.col("doc_id").cast("long").alias("doc_id"),
                             F.col("lang").cast("string").alias("lang"))

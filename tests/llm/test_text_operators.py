@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -333,6 +334,16 @@ def test_toxicity_of_a_text_ignores_its_neighbours():
     assert scores(texts[::-1]) == pytest.approx(alone[::-1], abs=1e-5)
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Made-up texts; the rude ones have the greatest hashes of all ids.
+    rude = F.xxhash64("doc_id") > 2 ** 63 * 0.8
+    rows = spark.range(24_000).select(F.col("id").alias("doc_id")).select(
+        "doc_id", F.lit("en").alias("lang"), rude.cast("int").alias("toxic"),
+        F.concat(F.lit("remark "), F.col("doc_id") % 50, F.when(rude, " vile").otherwise(" calm")).alias("text"))
+    scores = toxicity.score_toxicity(rows.drop("toxic"), rows.select("doc_id", "toxic")).join(rows, "doc_id")
+    assert scores.filter("predicted != toxic or flagged != toxic").count() == 0
+
+
 def test_classifiers_without_labels(documents, empty, spark):
     none = spark.createDataFrame([(0, None, None)], "doc_id long, quality int, toxic int")
     for score in (quality.score_quality, toxicity.score_toxicity):
