@@ -76,12 +76,15 @@ def duplicate_audit(feed: DataFrame, key: str = "report_id", order: str = "recei
 class LatestTable:
     """A one-version-per-report table in a folder, hash-bucketed by report id.
 
-    A merge touches only the buckets that the batch's ids fall in: it reads those
-    buckets, merges them with the batch and switches the table over to the result
-    in one step (see :class:`sightline.sources.switched.SwitchedTable`), so a merge
-    that stops half way changes nothing. Because the merge rule is idempotent,
-    replaying a batch gives the same table. The first merge fixes the number of
-    buckets; later merges go by that number whatever ``buckets`` says.
+    A merge touches only the buckets that the batch's ids fall in, and of those only
+    the rows that came lately: it merges these with the batch and writes the result
+    beside the older rows, which join in once the newer ones are about as many
+    (see :class:`sightline.sources.switched.SwitchedTable`). So what a merge writes
+    goes by the batch, not by the table; a reader picks the latest of the few
+    versions an id may have. The table changes in one step, so a merge that stops
+    half way changes nothing. Because the merge rule is idempotent, replaying a batch
+    gives the same table. The first merge fixes the number of buckets; later merges go
+    by that number whatever ``buckets`` says.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
@@ -94,17 +97,21 @@ class LatestTable:
         current = self.store.read()
         buckets = self.buckets if current is None else current.select("buckets").first()[0]
         bucket = F.pmod(F.xxhash64("report_id"), F.lit(buckets)).cast("int")
-        touched = [r.bucket for r in rows.select(bucket.alias("bucket")).distinct().collect()]
-        if not touched:
+        sizes = {r.bucket: r["count"] for r in rows.groupBy(bucket.alias("bucket")).count().collect()}
+        if not sizes:
             return
-        stored = self.store.read(touched)
+        recent = self.store.recent(sizes)
+        stored = self.store.read_changes(recent)
         merged = merge_latest(None if stored is None else stored.select(*LATEST_COLUMNS), rows)
         # Rows of a bucket meet in one task, which writes one file for it.
-        self.store.replace(merged.withColumns({"buckets": F.lit(buckets), "bucket": bucket}).repartition("bucket"), touched)
+        self.store.add(merged.withColumns({"buckets": F.lit(buckets), "bucket": bucket}).repartition("bucket"), sizes, recent)
 
     def table(self) -> DataFrame:
         """The current rows (none before the first merge)."""
-        current = self.store.read()
+        changes = self.store.changes()
+        current = self.store.read_changes(changes)
         if current is None:
             return self.spark.createDataFrame([], LATEST_SCHEMA)
-        return current.select(*LATEST_COLUMNS)
+        rows = current.select(*LATEST_COLUMNS)
+        # With one change in each bucket no id has a second version.
+        return rows if len({c.part for c in changes}) == len(changes) else latest_versions(rows)

@@ -10,7 +10,7 @@ batch id (a replayed batch writes the same result again).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -60,6 +60,18 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _cleaned_once(merge: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``merge`` for a sink that goes over a micro-batch several times: its lines are parsed only the first time."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return write_batch
+
+
 def clean_feed(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str,
                available_now: bool = True, files_per_batch: int | None = 1) -> StreamingQuery:
     """Append cleaned lines to a Parquet table, exactly once, resuming from the checkpoint.
@@ -132,11 +144,9 @@ def upsert_feed(spark: SparkSession, source_dir: str, table_dir: str, checkpoint
     """
     table = versions.LatestTable(spark, table_dir, buckets)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch)
-
     writer = (
-        cleaned_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(merge_batch)
+        cleaned_stream(spark, source_dir, files_per_batch).writeStream
+        .foreachBatch(_cleaned_once(lambda batch, _: table.merge(batch)))
         .option("checkpointLocation", checkpoint_dir)
     )
     return _run(writer, available_now)

@@ -37,6 +37,18 @@ def test_a_table_keeps_its_number_of_buckets(spark):
     assert sorted(r.report_id for r in versions.LatestTable(spark, path).table().collect()) == list(range(20))
 
 
+def test_merges_write_about_as_much_as_they_bring(spark):
+    path = fresh_path(spark, "latest-test")
+    table = versions.LatestTable(spark, path, buckets=1)
+    for batch in range(8):
+        rows = [row(i, batch, f"shape {batch}") for i in range(batch * 10 - (batch > 0), batch * 10 + 10)]
+        table.merge(spark.createDataFrame(rows, SCHEMA))
+    shapes = {r.report_id: r.shape for r in table.table().collect()}
+    assert shapes == {i: f"shape {min((i + 1) // 10, 7)}" for i in range(80)}
+    assert table.table().count() == 80
+    assert spark.read.parquet(f"{path}/data").count() <= 240  # 360 if each merge wrote the whole table
+
+
 def test_a_merge_that_stops_before_its_last_step_changes_nothing(spark, monkeypatch):
     table = versions.LatestTable(spark, fresh_path(spark, "latest-test"), buckets=4)
     table.merge(spark.createDataFrame([row(i, 0) for i in range(20)], SCHEMA))
