@@ -38,6 +38,7 @@ _PART = "_seq_part"
 _POS = "_seq_pos"
 _PREV = "_seq_prev"
 _TIEBREAK = "_seq_tiebreak"
+SCAN_COLUMNS = (_PART, _POS, _PREV)
 
 
 def _prefix_scan(time_col: str):
@@ -64,27 +65,14 @@ def _prefix_scan(time_col: str):
     return scan
 
 
-def sequence_by_time(
-    df: DataFrame,
-    time_col: str = "ts",
-    tie_cols: Sequence[str] = ("report_id", "received_at"),
-    index_col: str = "row_index",
-    gap_col: str = "gap_minutes",
-    previous_col: str | None = None,
-    work_path: str | None = None,
-) -> DataFrame:
-    """Number rows in ascending ``(time_col, *tie_cols)`` order and add the gap.
+def scanned_by_time(df: DataFrame, time_col: str = "ts", tie_cols: Sequence[str] = ("report_id", "received_at")) -> DataFrame:
+    """Rows in time order with :data:`SCAN_COLUMNS`: their sorted partition, position in it and the time before.
 
-    ``index_col`` is the 0-based position in that global order (consecutive, no
-    repeats). ``gap_col`` is minutes since the previous row's time as a double:
-    0 for the first row and for tied times. ``previous_col``, when given, keeps
-    the previous row's time (the row's own time for the first row). Rows tied on
-    every order column take their indices in input-split order. Empty input
-    gives no rows. ``time_col`` must not be NULL.
+    To be written before use, since each run may cut the partitions elsewhere;
+    :func:`number_scanned` numbers what was written.
     """
     keyed = df.withColumn(_TIEBREAK, F.monotonically_increasing_id())
-    order = [time_col, *tie_cols, _TIEBREAK]
-    ordered = keyed.orderBy(*order).withColumn(_PART, F.spark_partition_id())
+    ordered = keyed.orderBy(time_col, *tie_cols, _TIEBREAK).drop(_TIEBREAK).withColumn(_PART, F.spark_partition_id())
     scan_schema = T.StructType(
         ordered.schema.fields
         + [
@@ -92,28 +80,64 @@ def sequence_by_time(
             T.StructField(_PREV, T.TimestampNTZType(), True),
         ]
     )
-    scanned = materialise(
-        ordered.mapInArrow(_prefix_scan(time_col), scan_schema), "sequence", work_path
-    )
+    return ordered.mapInArrow(_prefix_scan(time_col), scan_schema)
+
 
-    per_part = scanned.groupBy(_PART).agg(
-        F.count(F.lit(1)).alias("_n"), F.max(time_col).alias("_last")
+def number_scanned(
+    scanned: DataFrame,
+    time_col: str = "ts",
+    index_col: str = "row_index",
+    gap_col: str = "gap_minutes",
+    previous_col: str | None = None,
+    range_cols: Sequence[str] = (),
+) -> DataFrame:
+    """Number written rows of :func:`scanned_by_time` and add the gap, without sorting them again.
+
+    ``range_cols`` name time ranges, in order, that may come from different scans.
+    """
+    # One row per sort partition of a range: bounded by the shuffle partition count, not by data.
+    keys = [*range_cols, _PART]
+    per_part = scanned.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(_POS).alias("_start"), F.max(time_col).alias("_last")
     )
-    # One row per sort partition: bounded by the shuffle partition count, not by data.
-    w = Window.orderBy(_PART)
+    w = Window.orderBy(*keys)
     offsets = per_part.select(
-        _PART,
+        *keys,
+        "_start",
         F.coalesce(
             F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
         F.lag("_last").over(w).alias("_carry"),
     )
-    joined = scanned.join(F.broadcast(offsets), _PART)
-    previous = F.coalesce(F.col(_PREV), F.col("_carry"), F.col(time_col))
-    out = [c for c in df.columns] + [
-        (F.col("_offset") + F.col(_POS)).alias(index_col),
+    joined = scanned.join(F.broadcast(offsets), keys)
+    before = F.when(F.col(_POS) == F.col("_start"), F.col("_carry")).otherwise(F.col(_PREV))
+    previous = F.coalesce(before, F.col(time_col))
+    out = [c for c in scanned.columns if c not in SCAN_COLUMNS] + [
+        (F.col("_offset") + F.col(_POS) - F.col("_start")).alias(index_col),
         minutes_between(previous, F.col(time_col)).alias(gap_col),
     ]
     if previous_col:
         out.append(previous.alias(previous_col))
     return joined.select(*out)
+
+
+def sequence_by_time(
+    df: DataFrame,
+    time_col: str = "ts",
+    tie_cols: Sequence[str] = ("report_id", "received_at"),
+    index_col: str = "row_index",
+    gap_col: str = "gap_minutes",
+    previous_col: str | None = None,
+    work_path: str | None = None,
+) -> DataFrame:
+    """Number rows in ascending ``(time_col, *tie_cols)`` order and add the gap.
+
+    ``index_col`` is the 0-based position in that global order (consecutive, no
+    repeats). ``gap_col`` is minutes since the previous row's time as a double:
+    0 for the first row and for tied times. ``previous_col``, when given, keeps
+    the previous row's time (the row's own time for the first row). Rows tied on
+    every order column take their indices in input-split order. Empty input
+    gives no rows. ``time_col`` must not be NULL.
+    """
+    scanned = materialise(scanned_by_time(df, time_col, tie_cols), "sequence", work_path)
+    return number_scanned(scanned, time_col, index_col, gap_col, previous_col)

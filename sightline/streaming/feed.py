@@ -13,12 +13,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sightline.functions.geometry import Centre
-from sightline.functions.timefmt import minutes_between
 from sightline.operators import centres as centre_ops
 from sightline.operators import cleaning, ordering, versions
 from sightline.sources.switched import SwitchedTable
@@ -164,17 +163,18 @@ def _month(ts):
 
 
 class GapStore:
-    """Cleaned lines stored by event month, with positions and gaps inside each month.
+    """Cleaned lines stored by event month, in time order inside each month.
 
     A micro-batch rewrites only the months its lines fall in: the stored rows of
     those months plus the new rows are put in time order (the distributed
-    ordering operator), and the store switches over to them in one step, so a
-    batch that stops half way changes nothing.
+    ordering operator) and written once, and the store switches over to them in one
+    step, so a batch that stops half way changes nothing.
     Each row keeps the stream and batch that brought it, so a replayed batch first
     drops its own earlier rows and the result does not change, while a new stream,
-    whose batches count from 0 again, only adds rows. Global indices
-    and the gaps across month boundaries come from a table with one row per
-    month when the store is read.
+    whose batches count from 0 again, only adds rows. Each row also keeps its
+    position in its sorted part of the month; global indices and the gaps between
+    parts and months come from a table with one row per part when the store is
+    read, without sorting again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -194,13 +194,7 @@ class GapStore:
         rows = new
         if stored is not None:
             rows = stored.filter(F.col("brought_by") != brought_by).select(*new.columns).unionByName(new)
-        seq = ordering.sequence_by_time(rows, "ts", ("report_id", "received_at"), "_subset_index",
-                                        "local_gap")
-        first = seq.groupBy("month").agg(F.min("_subset_index").alias("_first"))
-        local = seq.join(F.broadcast(first), "month").withColumn(
-            "local_index", F.col("_subset_index") - F.col("_first")
-        ).drop("_subset_index", "_first")
-        self.store.replace(local, months)
+        self.store.replace(ordering.scanned_by_time(rows), months)
 
     def table(self) -> DataFrame:
         """The whole gap table: global ``row_index`` and ``gap_minutes`` in time order."""
@@ -211,23 +205,8 @@ class GapStore:
                     "duration double, latitude double, longitude double, row_index bigint, "
                     "gap_minutes double",
             )
-        per_month = stored.groupBy("month").agg(
-            F.count(F.lit(1)).alias("_n"), F.max("ts").alias("_last")
-        )
-        w = Window.orderBy("month")  # one row per calendar month with reports
-        offsets = per_month.select(
-            "month",
-            F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-            .alias("_offset"),
-            F.lag("_last").over(w).alias("_carry"),
-        )
-        joined = stored.join(F.broadcast(offsets), "month")
-        first_gap = F.coalesce(minutes_between(F.col("_carry"), F.col("ts")), F.lit(0.0))
-        return joined.select(
-            "report_id", "ts", "state", "shape", "duration", "latitude", "longitude",
-            (F.col("_offset") + F.col("local_index")).alias("row_index"),
-            F.when(F.col("local_index") == 0, first_gap).otherwise(F.col("local_gap"))
-            .alias("gap_minutes"),
+        return ordering.number_scanned(stored, range_cols=("month",)).select(
+            "report_id", "ts", "state", "shape", "duration", "latitude", "longitude", "row_index", "gap_minutes"
         )
 
 
@@ -236,7 +215,7 @@ def gaps_feed(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_d
     """Keep the time-ordered gap table current; late lines rewrite only their months."""
     store = GapStore(spark, store_dir)
     writer = (
-        cleaned_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(store.merge)
+        cleaned_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(_cleaned_once(store.merge))
         .option("checkpointLocation", checkpoint_dir)
     )
     return _run(writer, available_now)

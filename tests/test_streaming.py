@@ -1,11 +1,13 @@
 """Streaming jobs on a small feed built here, delivered in two arrivals with a restart."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from sightline.operators import cleaning
-from sightline.session import fresh_path
+from sightline.operators import cleaning, ordering
+from sightline.session import fresh_path, shared_root
 from sightline.streaming import feed
 
 T0 = dt.datetime(2021, 5, 1)
@@ -106,6 +108,23 @@ def test_a_gap_batch_that_stops_before_its_last_step_changes_nothing(spark, monk
     assert store.table().count() == 5
 
 
+def test_gap_batches_are_written_once_and_give_one_time_order(spark):
+    # Made-up lines over five months, many at the same minute; every batch touches every month.
+    days = F.expr("timestampadd(MINUTE, (id * 7919 % 300) * 700, TIMESTAMP_NTZ'2020-01-01 00:00:00')")
+    rows = spark.range(900).select(
+        F.col("id").alias("report_id"), F.lit(T0).cast("timestamp_ntz").alias("received_at"), days.alias("ts"), F.lit("tx").alias("state"),
+        F.lit("disk").alias("shape"), *(F.lit(1.0).alias(c) for c in ("duration", "latitude", "longitude")))
+    store = feed.GapStore(spark, fresh_path(spark, "t-gaps"))
+    copies = Path(shared_root(spark).removeprefix("file:"), "sightline")
+    before = set(copies.glob("sequence-*"))
+    for batch in range(3):
+        store.merge(rows.filter(F.col("report_id") % 3 == batch), batch)
+    assert set(copies.glob("sequence-*")) == before
+    columns = ("report_id", "ts", "row_index", "gap_minutes")
+    want = ordering.sequence_by_time(rows).select(*columns).orderBy("row_index").collect()
+    assert store.table().select(*columns).orderBy("row_index").collect() == want
+
+
 def test_several_files_in_a_batch(spark):
     inbox, store = fresh_path(spark, "test-inbox"), fresh_path(spark, "t-gaps")
     for name, rows in (("arrival=0", FIRST), ("arrival=1", SECOND)):
