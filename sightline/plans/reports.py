@@ -324,8 +324,8 @@ def upsert_latest_reports(spark: SparkSession, folder: str, out_dir: str | None
 
     The latest ``received_at`` wins; a late re-delivery never replaces a newer
     version. The table lives in ``out_dir`` (a fresh folder by default) and is
-    hash-bucketed by report id, so later merges rewrite only the buckets their
-    ids touch. Merging the same lines again changes nothing.
+    hash-bucketed by report id, so later merges rewrite only recent rows of the
+    buckets their ids touch. Merging the same lines again changes nothing.
     """
     table = versions.LatestTable(spark, out_dir or fresh_path(spark, "latest_reports"), buckets)
     table.merge(cleaned(spark, folder, "received_at"))
